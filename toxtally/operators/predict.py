@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 # Hashed feature space sizes (powers of two).
-NAME_FEATURES = 1 << 18
-CATEGORY_FEATURES = 1 << 12
+NAME_FEATURES = 1 << 14
+CATEGORY_FEATURES = 1 << 10
 
 
 def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
@@ -56,18 +56,24 @@ def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Character 3- and 4-grams of the name, hashed categories, use counts."""
+def build_pipeline(reg_param: float = 0.1) -> Pipeline:
+    """Character 3- and 4-grams of the name, hashed categories, use counts.
+
+    Rows are weighted so that both labels weigh the same in training: safe
+    chemicals are far fewer than toxic ones.
+    """
     chars = RegexTokenizer(inputCol="padded_name", outputCol="chars", pattern=".", gaps=False, toLowercase=False)
     grams3 = NGram(n=3, inputCol="chars", outputCol="grams3")
     grams4 = NGram(n=4, inputCol="chars", outputCol="grams4")
-    tf3 = HashingTF(inputCol="grams3", outputCol="tf3", numFeatures=NAME_FEATURES)
-    tf4 = HashingTF(inputCol="grams4", outputCol="tf4", numFeatures=NAME_FEATURES)
+    tf3 = HashingTF(inputCol="grams3", outputCol="tf3", numFeatures=NAME_FEATURES, binary=True)
+    tf4 = HashingTF(inputCol="grams4", outputCol="tf4", numFeatures=NAME_FEATURES, binary=True)
     tfc = HashingTF(inputCol="categories", outputCol="tfc", numFeatures=CATEGORY_FEATURES, binary=True)
     assemble = VectorAssembler(
         inputCols=["tf3", "tf4", "tfc", "logCategories", "logProducts"], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=50
+    )
     return Pipeline(stages=[chars, grams3, grams4, tf3, tf4, tfc, assemble, lr])
 
 
@@ -80,7 +86,12 @@ def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[D
     data = labelled_features(profiles, chemcat)
     labelled = data.where(F.col("label").isNotNull())
     train = labelled.where(~F.col("holdout"))
-    model = build_pipeline().fit(train)
+    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    total = sum(counts.values())
+    weight = F.when(F.col("label") == 1.0, F.lit(total / (2.0 * max(counts.get(1.0, 0), 1)))).otherwise(
+        F.lit(total / (2.0 * max(counts.get(0.0, 0), 1)))
+    )
+    model = build_pipeline().fit(train.withColumn("weight", weight))
 
     holdout = labelled.where(F.col("holdout"))
     auc = None

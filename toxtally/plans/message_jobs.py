@@ -24,7 +24,7 @@ MESSAGE_GLOB = "messages*.parquet"
 
 # Default arguments of the parameterised lookups.
 DEFAULT_LOOKUP_WORD = "The"
-DEFAULT_COUNT_RANGE = (100, 1000)
+DEFAULT_COUNT_RANGE = (5000, 50000)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
