@@ -2,13 +2,15 @@
 
 Messages land as Parquet files in a folder; the stream reads them with a
 declared schema and a bounded number of files per trigger.  Stateless stages
-(intake, track filter) are plain DataFrame filters on the stream.  The
-de-duplication and quarantine jobs run per micro-batch through
-``foreachBatch``: within a batch the first delivery of each message is found
-by aggregation, and messages passed by earlier batches are looked up in the
-job's own output, read only for the creation days present in the batch.
-Every output folder is keyed by batch id and overwritten on replay, so a
-restarted or replayed batch writes the same rows again, never twice.
+(intake, track filter) are plain DataFrame filters on the stream.
+
+De-duplication and quarantine must remember every message id ever
+delivered, however far apart two deliveries arrive.  That memory is Spark's
+keyed streaming state: ``applyInPandasWithState`` grouped by message id keeps
+one flag per id in the checkpointed state store (RocksDB on a cluster), so
+each micro-batch costs lookups for its own ids only, never a scan of the
+history.  The per-id Python step only orders that id's deliveries within
+the batch.  Outputs are written per batch id and overwritten on replay.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.streaming.state import GroupStateTimeout
+
 from toxtally.functions.text import is_blank_text
-from toxtally.operators.expand import expand_sequence
 from toxtally.sources import serving
 
 MESSAGE_SCHEMA = "msg_id bigint, created_at timestamp, received_at timestamp, lang string, text string"
@@ -80,82 +83,79 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _earlier_ids(spark: SparkSession, batch: DataFrame, passed_dir: str, batch_id: int) -> DataFrame | None:
-    """Message ids passed by earlier batches, for the batch's creation days."""
-    if not _exists(spark, passed_dir):
-        return None
-    days = [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
-    if not days:
-        return None
-    passed = spark.read.schema(MESSAGE_SCHEMA + ", batch_id long, created_day date").parquet(passed_dir)
-    return (
-        passed.where((F.col("batch_id") < batch_id) & F.col("created_day").isin(days))
-        .select("msg_id")
-        .distinct()
-    )
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int, by_day: bool = False) -> None:
-    path = f"{root.rstrip('/')}/batch_id={int(batch_id)}"
-    writer = df.write.mode("overwrite")
-    if by_day:
-        df = df.withColumn("created_day", F.to_date("created_at"))
-        writer = df.write.mode("overwrite").partitionBy("created_day")
-    writer.parquet(path)
+CLASSIFIED_SCHEMA = MESSAGE_SCHEMA + ", reason string"
+SEEN_STATE_SCHEMA = "seen boolean"
 
 
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """The earliest delivery of each message in a batch, all five columns."""
-    return batch.groupBy("msg_id").agg(
-        F.min_by(F.struct(*MESSAGE_COLUMNS[1:]), "received_at").alias("r")
-    ).select("msg_id", "r.*")
+def _classify_deliveries(key, frames, state):
+    """Mark each delivery of one message: first arrival or a repeat.
 
+    Runs once per message id per micro-batch.  The state remembers that the
+    id was delivered before, so a delivery in a later batch is a repeat
+    however far apart the two arrive.  Within the batch the deliveries are
+    ordered by arrival; every one after the first is a repeat.  A reason
+    found earlier (no text, no language) takes precedence.
+    """
+    import pandas as pd
 
-def dedup_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that appends only first deliveries."""
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values("received_at", kind="stable")
+    seen_before = state.exists
+    position = pd.Series(range(len(pdf)), index=pdf.index)
+    repeat = (position > 0) | seen_before
+    pdf["reason"] = pdf["reason"].where(pdf["reason"].notna(), repeat.map({True: REPEAT, False: None}))
+    state.update((True,))
+    yield pdf
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch)
-        earlier = _earlier_ids(spark, batch, out_dir, batch_id)
-        if earlier is not None:
-            firsts = firsts.join(earlier, "msg_id", "left_anti")
-        _write_batch(firsts, out_dir, batch_id, by_day=True)
 
-    return handle
+def _mark_repeats(stream: DataFrame) -> DataFrame:
+    return (
+        stream.groupBy("msg_id").applyInPandasWithState(
+            _classify_deliveries,
+            outputStructType=CLASSIFIED_SCHEMA,
+            stateStructType=SEEN_STATE_SCHEMA,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def classify_deliveries(stream: DataFrame) -> DataFrame:
+    """Give every delivery at most one reason: no text, no language, repeat.
+
+    The first two are plain column expressions; the repeat test needs to
+    remember message ids across micro-batches, which lives in Spark's keyed
+    streaming state (one small flag per id, never expired).
+    """
+    stateless = F.when(is_blank_text("text"), F.lit(NO_TEXT)).when(F.col("lang").isNull(), F.lit(NO_LANG))
+    return _mark_repeats(stream.withColumn("reason", stateless))
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Only the first arrival of each message, all five columns."""
+    marked = _mark_repeats(stream.withColumn("reason", F.lit(None).cast("string")))
+    return marked.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
 
 
-def quarantine_batch(spark: SparkSession, passed_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that sets aside rows with a reason.
+def quarantine_batch(passed_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler splitting classified rows in two tables.
 
-    A row gets the first reason that applies: no text, no language, or a
-    repeat (its message arrived earlier, in this or an earlier batch, or it
-    is an extra copy of an exact repeated first delivery).  Rows without a
-    reason are passed on to ``passed_dir``.
+    Rows with a reason go to ``quarantine_dir`` as (msg_id, received_at,
+    reason); the others are passed on to ``passed_dir`` unchanged.  Both are
+    written per batch id, so a replayed batch overwrites its own output.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = _earlier_ids(spark, batch, passed_dir, batch_id)
-        first_at = batch.groupBy("msg_id").agg(F.min("received_at").alias("first_at"))
-        rows = batch.join(first_at, "msg_id")
-        if earlier is not None:
-            rows = rows.join(earlier.withColumn("seen", F.lit(True)), "msg_id", "left")
-        else:
-            rows = rows.withColumn("seen", F.lit(None).cast("boolean"))
-        reason = (
-            F.when(is_blank_text("text"), F.lit(NO_TEXT))
-            .when(F.col("lang").isNull(), F.lit(NO_LANG))
-            .when(F.col("seen").isNotNull() | (F.col("received_at") > F.col("first_at")), F.lit(REPEAT))
+        _write_batch(
+            batch.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason"),
+            quarantine_dir,
+            batch_id,
         )
-        rows = rows.withColumn("reason", reason)
-        flagged = rows.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason")
-        # Candidates for passing: the first deliveries; exact copies beyond one are repeats.
-        firsts = rows.where(F.col("reason").isNull()).groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-        extra = expand_sequence(
-            firsts.withColumn("extra", F.col("n") - 1), "extra", "copy", ["msg_id", "received_at"]
-        ).select("msg_id", "received_at", F.lit(REPEAT).alias("reason"))
-        _write_batch(flagged.unionByName(extra), quarantine_dir, batch_id)
-        _write_batch(firsts.select(*MESSAGE_COLUMNS), passed_dir, batch_id, by_day=True)
+        _write_batch(batch.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS), passed_dir, batch_id)
         batch.unpersist()
 
     return handle
@@ -183,8 +183,8 @@ def run_dedup(
 ) -> DataFrame:
     """De-duplicate the feed into ``out_dir``; returns the de-duplicated table."""
     stream = read_message_stream(spark, source_dir, glob, max_files_per_trigger)
-    run_batches(stream, dedup_batch(spark, out_dir), checkpoint_dir)
-    return read_batches(spark, out_dir, MESSAGE_SCHEMA).select(*MESSAGE_COLUMNS)
+    run_to_parquet(first_deliveries(stream), out_dir, checkpoint_dir)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out_dir).select(*MESSAGE_COLUMNS)
 
 
 def run_quarantine(
@@ -193,7 +193,7 @@ def run_quarantine(
 ) -> DataFrame:
     """Validate the feed; returns the quarantine table (msg_id, received_at, reason)."""
     stream = read_message_stream(spark, source_dir, glob, max_files_per_trigger)
-    run_batches(stream, quarantine_batch(spark, passed_dir, quarantine_dir), checkpoint_dir)
+    run_batches(classify_deliveries(stream), quarantine_batch(passed_dir, quarantine_dir), checkpoint_dir)
     return read_batches(spark, quarantine_dir, "msg_id bigint, received_at timestamp, reason string").select(
         "msg_id", "received_at", "reason"
     )
