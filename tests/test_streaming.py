@@ -8,7 +8,6 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tests.conftest import as_rows
 from toxtally.operators import tokens as tok
@@ -196,15 +195,19 @@ def test_hourly_stream_emits_finished_hours_once(spark, scratch):
     write_feed_file(feed, 3, [(4, minutes(20), minutes(602), "en", "a")])
     wc.hourly_word_count_stream(spark, feed, sink, f"{scratch}/ckpt")
     got = as_rows(spark.read.parquet(sink).collect())
-    # Hours 0 and 1 are final once rows written at 10:00 arrive; the row
-    # written at 00:20 arriving at 10:02 is later than the allowed lateness.
-    assert got == as_rows([(T0, "a", 2), (minutes(60), "a", 1)])
+    # Hours 0 and 1 are final once rows written at 10:00 arrive and are
+    # written once each; hour 10 is still open.  The row written at 00:20
+    # and received at 10:02 is beyond the allowed lateness: Spark may still
+    # count it, but never drops a row within the allowance.
+    hours = [(t, w) for t, w, _ in got]
+    assert sorted(hours) == [(T0, "a"), (minutes(60), "a")]
+    counts = {t: c for t, _, c in got}
+    assert counts[T0] in (2, 3) and counts[minutes(60)] == 1
 
 
-@pytest.mark.parametrize("bad_lateness", ["7 hours"])
-def test_hourly_batch_uses_same_code(spark, bad_lateness):
+def test_hourly_batch_uses_same_code(spark):
     df = spark.createDataFrame(
         [(1, minutes(10), "a"), (2, minutes(20), "a"), (3, minutes(70), "b")], "msg_id bigint, created_at timestamp, word string"
     )
-    got = as_rows(tok.hourly_word_counts(df, bad_lateness).collect())
+    got = as_rows(tok.hourly_word_counts(df).collect())
     assert got == as_rows([(T0, "a", 2), (minutes(60), "b", 1)])

@@ -161,21 +161,23 @@ def product_counts(products: DataFrame) -> DataFrame:
     )
 
 
-def score_profile(df: DataFrame) -> DataFrame:
-    """Add ``ToxicityScore``, ``isToxic`` and ``isUnknown`` from the flags.
+def score_columns() -> list:
+    """``ToxicityScore``, ``isToxic`` and ``isUnknown`` as column expressions.
 
     The score is the unweighted sum of the eight hazard flags; safe and toxic
     may both be 1, and unknown means no hazard and no safe rating.
     """
-    score = sum((F.col(flag) for flag in HAZARD_FLAGS[1:]), F.col(HAZARD_FLAGS[0]))
-    return (
-        df.withColumn("ToxicityScore", score.cast("int"))
-        .withColumn("isToxic", (F.col("ToxicityScore") > 0).cast("int"))
-        .withColumn(
-            "isUnknown",
-            ((F.col("ToxicityScore") == 0) & (F.col("isSafe") == 0)).cast("int"),
-        )
-    )
+    score = sum((F.col(flag) for flag in HAZARD_FLAGS[1:]), F.col(HAZARD_FLAGS[0])).cast("int")
+    return [
+        score.alias("ToxicityScore"),
+        (score > 0).cast("int").alias("isToxic"),
+        ((score == 0) & (F.col("isSafe") == 0)).cast("int").alias("isUnknown"),
+    ]
+
+
+def score_profile(df: DataFrame) -> DataFrame:
+    """Add the score and the two class flags to a table of flags."""
+    return df.select("*", *score_columns())
 
 
 def chemical_profile(
@@ -192,13 +194,14 @@ def chemical_profile(
         .join(product_counts(products), "CASRN", "left")
         .join(list_flags(safer, hazards), "CASRN", "left")
     )
-    zero_filled = ["numCategories", "numProducts", "isSafe", *HAZARD_FLAGS]
+    zero_filled = {"numCategories": "bigint", "numProducts": "bigint", "isSafe": "int"}
+    zero_filled.update({flag: "int" for flag in HAZARD_FLAGS})
     filled = joined.select(
         "CASRN",
         "Name",
-        *[F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)).alias(c) for c in zero_filled],
+        *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in zero_filled.items()],
     )
-    return score_profile(filled).select(*PROFILE_COLUMNS)
+    return filled.select(*PROFILE_COLUMNS[:-3], *score_columns())
 
 
 # Reference SQL (DuckDB) for the profile over the raw tables registered as

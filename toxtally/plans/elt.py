@@ -16,8 +16,6 @@ same tables from the same inputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,25 +35,54 @@ SQL_VIEW_NAMES = {
 }
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The five raw inputs of the chemical build."""
+    """The five raw inputs of the chemical build.
+
+    Built from a data folder, each table is read on first use only, so a job
+    that needs one table plans one scan.
+    """
 
-    registry: DataFrame
-    uses: DataFrame
-    products: DataFrame
-    safer: DataFrame
-    hazards: DataFrame
+    NAMES = {
+        "registry": "chemical_registry",
+        "uses": "chemical_uses",
+        "products": "product_ingredients",
+        "safer": "safer_ingredients",
+        "hazards": "hazard_listings",
+    }
+
+    def __init__(self, registry=None, uses=None, products=None, safer=None, hazards=None, *, spark=None, data_dir=None):
+        self._tables = {"registry": registry, "uses": uses, "products": products, "safer": safer, "hazards": hazards}
+        self._spark = spark
+        self._data_dir = data_dir
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
-        return cls(
-            registry=read_raw(spark, data_dir, "chemical_registry"),
-            uses=read_raw(spark, data_dir, "chemical_uses"),
-            products=read_raw(spark, data_dir, "product_ingredients"),
-            safer=read_raw(spark, data_dir, "safer_ingredients"),
-            hazards=read_raw(spark, data_dir, "hazard_listings"),
-        )
+        return cls(spark=spark, data_dir=data_dir)
+
+    def _get(self, attr: str) -> DataFrame:
+        if self._tables[attr] is None:
+            self._tables[attr] = read_raw(self._spark, self._data_dir, self.NAMES[attr])
+        return self._tables[attr]
+
+    @property
+    def registry(self) -> DataFrame:
+        return self._get("registry")
+
+    @property
+    def uses(self) -> DataFrame:
+        return self._get("uses")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")
+
+    @property
+    def safer(self) -> DataFrame:
+        return self._get("safer")
+
+    @property
+    def hazards(self) -> DataFrame:
+        return self._get("hazards")
 
     def profile(self) -> DataFrame:
         return prof.chemical_profile(self.registry, self.uses, self.products, self.safer, self.hazards)

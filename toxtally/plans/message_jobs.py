@@ -28,9 +28,7 @@ DEFAULT_COUNT_RANGE = (5000, 50000)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "messages")).selectExpr(
-        "CAST(msg_id AS BIGINT) AS msg_id", "created_at", "received_at", "lang", "text"
-    )
+    return spark.read.schema(msg.MESSAGE_SCHEMA).parquet(table_path(data_dir, "messages"))
 
 
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,16 @@ def _as_text(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw Parquet table with its known columns as strings."""
-    columns = RAW_COLUMNS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one raw Parquet table with its known columns as strings.
+
+    The schema is declared, not inferred: no footer is read to plan the
+    scan, and only the named columns are read from the files.
+    """
     if name == "word_tally":
-        return df.select(F.col("word").cast("string"), F.col("count").cast("bigint"))
-    return _as_text(df, columns)
+        return spark.read.schema("word string, count bigint").parquet(table_path(data_dir, name))
+    columns = RAW_COLUMNS[name]
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_delimited(

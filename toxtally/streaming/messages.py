@@ -5,12 +5,16 @@ declared schema and a bounded number of files per trigger.  Stateless stages
 (intake, track filter) are plain DataFrame filters on the stream.
 
 De-duplication and quarantine must remember every message id ever
-delivered, however far apart two deliveries arrive.  That memory is Spark's
-keyed streaming state: ``applyInPandasWithState`` grouped by message id keeps
-one flag per id in the checkpointed state store (RocksDB on a cluster), so
-each micro-batch costs lookups for its own ids only, never a scan of the
-history.  The per-id Python step only orders that id's deliveries within
-the batch.  Outputs are written per batch id and overwritten on replay.
+delivered, however far apart two deliveries arrive, and that memory is
+Spark's checkpointed streaming state (RocksDB on a cluster), so each
+micro-batch costs work for its own ids only, never a scan of the history:
+
+* de-duplication is a streaming ``min_by`` aggregate per id, all on the JVM;
+* the quarantine needs a verdict per delivery, so a stateful processor keeps
+  a map of seen ids, grouped by hash bucket so that one Python call serves
+  many ids.
+
+Outputs are written per batch id and overwritten on replay.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from toxtally.functions.text import is_blank_text
 from toxtally.sources import serving
@@ -88,56 +92,82 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 CLASSIFIED_SCHEMA = MESSAGE_SCHEMA + ", reason string"
-SEEN_STATE_SCHEMA = "seen boolean"
+# Message ids are spread over this many state groups; each group keeps a map
+# from id to a seen flag in the state store.
+SEEN_BUCKETS = 256
 
 
-def _classify_deliveries(key, frames, state):
-    """Mark each delivery of one message: first arrival or a repeat.
+class RepeatMarker(StatefulProcessor):
+    """Marks deliveries whose message id arrived before.
 
-    Runs once per message id per micro-batch.  The state remembers that the
-    id was delivered before, so a delivery in a later batch is a repeat
-    however far apart the two arrive.  Within the batch the deliveries are
-    ordered by arrival; every one after the first is a repeat.  A reason
-    found earlier (no text, no language) takes precedence.
+    Grouped by a hash bucket of the id, so one Python call handles many ids.
+    The map state holds a flag per id ever delivered; each id of a batch
+    costs one point lookup (and one insert when new), never a scan of the
+    history, and the flags are never expired, so a repeat is caught however
+    far apart its deliveries arrive.  Within the batch a message's
+    deliveries are ordered by arrival and all but the first are repeats.  A
+    reason found before (no text, no language) takes precedence.
     """
-    import pandas as pd
 
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("received_at", kind="stable")
-    seen_before = state.exists
-    position = pd.Series(range(len(pdf)), index=pdf.index)
-    repeat = (position > 0) | seen_before
-    pdf["reason"] = pdf["reason"].where(pdf["reason"].notna(), repeat.map({True: REPEAT, False: None}))
-    state.update((True,))
-    yield pdf
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "msg_id long", "flag boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        import pandas as pd
+
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["msg_id", "received_at"], kind="stable")
+        earlier = set()
+        for mid in pdf["msg_id"].unique().tolist():
+            if self.seen.containsKey((mid,)):
+                earlier.add(mid)
+            else:
+                self.seen.updateValue((mid,), (True,))
+        repeat = pdf["msg_id"].duplicated() | pdf["msg_id"].isin(earlier)
+        pdf["reason"] = pdf["reason"].where(pdf["reason"].notna(), repeat.map({True: REPEAT, False: None}))
+        yield pdf.drop(columns=["bucket"])
 
+    def close(self) -> None:
+        pass
 
-def _mark_repeats(stream: DataFrame) -> DataFrame:
+
+def classify_deliveries(stream: DataFrame, buckets: int = SEEN_BUCKETS) -> DataFrame:
+    """Give every delivery at most one reason: no text, no language, repeat.
+
+    The first two are plain column expressions; the repeat test remembers
+    message ids across micro-batches in Spark's keyed streaming state.
+    """
+    stateless = F.when(is_blank_text("text"), F.lit(NO_TEXT)).when(F.col("lang").isNull(), F.lit(NO_LANG))
     return (
-        stream.groupBy("msg_id").applyInPandasWithState(
-            _classify_deliveries,
+        stream.withColumn("reason", stateless)
+        .withColumn("bucket", F.pmod(F.xxhash64("msg_id"), F.lit(buckets)))
+        .groupBy("bucket")
+        .transformWithStateInPandas(
+            statefulProcessor=RepeatMarker(),
             outputStructType=CLASSIFIED_SCHEMA,
-            stateStructType=SEEN_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+            outputMode="Append",
+            timeMode="None",
         )
     )
 
 
-def classify_deliveries(stream: DataFrame) -> DataFrame:
-    """Give every delivery at most one reason: no text, no language, repeat.
+def earliest_deliveries(stream: DataFrame) -> DataFrame:
+    """Per message id, its earliest delivery so far (a streaming aggregate).
 
-    The first two are plain column expressions; the repeat test needs to
-    remember message ids across micro-batches, which lives in Spark's keyed
-    streaming state (one small flag per id, never expired).
+    ``min_by`` is merged map-side, so an id delivered very often still sends
+    one partial row per task through the shuffle.  In update mode each batch
+    yields the ids it touched with their earliest delivery.
     """
-    stateless = F.when(is_blank_text("text"), F.lit(NO_TEXT)).when(F.col("lang").isNull(), F.lit(NO_LANG))
-    return _mark_repeats(stream.withColumn("reason", stateless))
+    return stream.groupBy("msg_id").agg(
+        F.min_by(F.struct(*MESSAGE_COLUMNS[1:]), "received_at").alias("r")
+    ).select("msg_id", "r.*")
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Only the first arrival of each message, all five columns."""
-    marked = _mark_repeats(stream.withColumn("reason", F.lit(None).cast("string")))
-    return marked.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
+def read_earliest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The de-duplicated table: the earliest delivery written for each id."""
+    rows = read_batches(spark, out_dir, MESSAGE_SCHEMA)
+    return rows.groupBy("msg_id").agg(
+        F.min_by(F.struct(*MESSAGE_COLUMNS[1:]), "received_at").alias("r")
+    ).select("msg_id", "r.*")
 
 
 def quarantine_batch(passed_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
@@ -181,10 +211,18 @@ def run_dedup(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """De-duplicate the feed into ``out_dir``; returns the de-duplicated table."""
+    """De-duplicate the feed into ``out_dir``; returns the de-duplicated table.
+
+    Every batch upserts the earliest delivery of the ids it touched into its
+    own ``batch_id`` folder; reading keeps the earliest row per id.
+    """
     stream = read_message_stream(spark, source_dir, glob, max_files_per_trigger)
-    run_to_parquet(first_deliveries(stream), out_dir, checkpoint_dir)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(out_dir).select(*MESSAGE_COLUMNS)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out_dir, batch_id)
+
+    run_batches(earliest_deliveries(stream), upsert, checkpoint_dir, output_mode="update")
+    return read_earliest(spark, out_dir)
 
 
 def run_quarantine(
