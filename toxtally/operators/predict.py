@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -83,7 +84,9 @@ def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[D
     Returns the scores (``CASRN``, ``Name``, ``pToxic``) and the hold-out
     area under the ROC curve, or ``None`` when the hold-out lacks a label.
     """
-    data = labelled_features(profiles, chemcat)
+    # Used for the label counts, training, the hold-out and scoring: compute
+    # the profile join once.  Lost blocks are recomputed from the plan.
+    data = labelled_features(profiles, chemcat).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = data.where(F.col("label").isNotNull())
     train = labelled.where(~F.col("holdout"))
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
