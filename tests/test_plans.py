@@ -105,3 +105,45 @@ def test_profile_plan_has_no_python_and_prunes_columns(spark, sf001):
     counted = prof.product_counts(scan.select("CODE", "CASRN", "ProductName"))
     text = counted._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<CASRN:string,ProductName:string>" in text
+
+
+def _write_delimited(path, header, rows, sep):
+    import csv
+
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh, delimiter=sep, quoting=csv.QUOTE_MINIMAL, lineterminator="\n")
+        w.writerow(header)
+        for r in rows:
+            w.writerow(["" if v is None else v for v in r])
+
+
+def test_profile_from_delimited_source_files(spark, scratch):
+    """The hand-made rows, written as the tab- and comma-separated source files."""
+    _write_delimited(f"{scratch}/chemicals.txt", ["CODE", "CASRN", "Name"], fx.REGISTRY, "\t")
+    _write_delimited(f"{scratch}/cpcat.txt", ["CASRN", "Description_CPCAT", "CODE"], fx.USES, "\t")
+    _write_delimited(
+        f"{scratch}/products.txt",
+        ["CODE", "CASRN", "ChemicalName", "ProductName", "Manufacturer", "Source"],
+        fx.PRODUCTS,
+        "\t",
+    )
+    _write_delimited(f"{scratch}/safer.csv", ["CAS", "Chemical Name", "Functional Use", "List Call"], fx.SAFER, ",")
+    hazard_files = {}
+    for name in ("cancer", "reproductive", "greenhouse_gas", "pbt"):
+        rows = [(key, chem) for list_name, key, chem in fx.HAZARDS if list_name == name]
+        path = f"{scratch}/{name}.csv"
+        _write_delimited(path, ["CAS Registry Number (or EDF Substance ID)", "Chemical Name"], rows, ",")
+        hazard_files[name] = path
+    raw = RawTables.from_text_files(
+        spark,
+        f"{scratch}/chemicals.txt",
+        f"{scratch}/cpcat.txt",
+        f"{scratch}/products.txt",
+        f"{scratch}/safer.csv",
+        hazard_files,
+    )
+    got = {
+        (r.CASRN, r.Name, r.numCategories, r.numProducts, r.isSafe, r.ToxicityScore, r.isToxic, r.isUnknown)
+        for r in raw.profile().collect()
+    }
+    assert got == fx.EXPECTED_PROFILE

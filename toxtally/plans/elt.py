@@ -23,7 +23,7 @@ from toxtally.operators import profile as prof
 from toxtally.operators import reports as rep
 from toxtally.operators import summaries as summ
 from toxtally.sources import serving
-from toxtally.sources.raw import read_raw
+from toxtally.sources.raw import RAW_COLUMNS, read_delimited, read_hazard_list_csv, read_raw
 
 # Temp-view names under which ad-hoc SQL sees the serving tables.
 SQL_VIEW_NAMES = {
@@ -59,6 +59,39 @@ class RawTables:
     def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         return cls(spark=spark, data_dir=data_dir)
 
+    @classmethod
+    def from_text_files(
+        cls,
+        spark: SparkSession,
+        registry_tsv: str,
+        uses_tsv: str,
+        products_tsv: str,
+        safer_csv: str,
+        hazard_csvs: dict[str, str],
+    ) -> "RawTables":
+        """Raw tables from the delimited source files.
+
+        The registry, use and product files are tab-separated, the lists
+        comma-separated; every file has a header and every column is read as
+        a string, with blanks kept as empty strings.  ``hazard_csvs`` maps each
+        hazard list's name (``cancer``, ``developmental``, ...) to its file.
+        """
+        hazards = None
+        for list_name, path in hazard_csvs.items():
+            part = read_hazard_list_csv(spark, path, list_name)
+            hazards = part if hazards is None else hazards.unionByName(part)
+        if hazards is None:
+            hazards = spark.createDataFrame([], "list_name string, CAS_Registry_Number string, Chemical_Name string")
+        return cls(
+            registry=read_delimited(spark, registry_tsv, RAW_COLUMNS["chemical_registry"], sep="\t"),
+            uses=read_delimited(spark, uses_tsv, ("CASRN", "Description_CPCAT"), sep="\t"),
+            products=read_delimited(
+                spark, products_tsv, ("CASRN", "ProductName", "Manufacturer"), sep="\t"
+            ),
+            safer=read_delimited(spark, safer_csv, ("CAS", "List_Call"), sep=","),
+            hazards=hazards,
+        )
+
     def _get(self, attr: str) -> DataFrame:
         if self._tables[attr] is None:
             self._tables[attr] = read_raw(self._spark, self._data_dir, self.NAMES[attr])

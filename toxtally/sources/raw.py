@@ -68,3 +68,29 @@ def read_delimited(
     )
     df = df.toDF(*[c.replace(" ", "_") for c in df.columns])
     return _as_text(df, columns).fillna("", subset=list(columns))
+
+
+def read_hazard_list_csv(spark: SparkSession, path: str, list_name: str) -> DataFrame:
+    """Read one hazard-list CSV as rows of the combined hazard table.
+
+    The key column is the first header starting with ``CAS`` (the files name
+    it ``CAS Registry Number (or EDF Substance ID)``); the list's name becomes
+    the ``list_name`` column.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    key = next((c for c in df.columns if c.strip().upper().startswith("CAS")), None)
+    if key is None:
+        raise ValueError(f"{path}: no registry-number column in header {df.columns}")
+    name_col = next((c for c in df.columns if c.replace(" ", "_").lower() == "chemical_name"), None)
+    return df.select(
+        F.lit(list_name).alias("list_name"),
+        F.coalesce(F.col(f"`{key}`"), F.lit("")).alias("CAS_Registry_Number"),
+        (F.col(f"`{name_col}`") if name_col else F.lit(None).cast("string")).alias("Chemical_Name"),
+    )
