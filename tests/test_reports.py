@@ -119,3 +119,13 @@ def test_products_with_chemical(spark, sf001):
     want = con.execute(PRODUCTS_WITH_CHEMICAL_SQL, {"casrn": key}).fetchall()
     assert as_rows(got.collect()) == as_rows(want)
     assert rep.products_with_chemical(products, "0-00-0").count() == 0
+
+
+def test_hazard_list_overlap(tables, spark):
+    frames, con = tables
+    got = rep.hazard_list_overlap(frames["profile"])
+    assert as_rows(got.collect()) == as_rows(con.execute(rep.HAZARD_LIST_OVERLAP_SQL).fetchall())
+    hand = {(r.list_a, r.list_b): r.numChemicals for r in rep.hazard_list_overlap(fx.raw_tables(spark).profile()).collect()}
+    assert hand[("cancer", "reproductive")] == 1 and hand[("cancer", "cancer")] == 1
+    assert hand[("greenhouse_gas", "greenhouse_gas")] == 1 and hand[("cancer", "greenhouse_gas")] == 0
+    assert len(hand) == 36

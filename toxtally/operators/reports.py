@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxtally.functions.text import contains_pattern
+from toxtally.operators.profile import HAZARD_LISTS
 
 CHEMICAL_REPORT_COLUMNS = ("CASRN", "Name", "numCategories", "numProducts", "ToxicityScore")
 PRODUCT_MIX_COLUMNS = ("numChemicals", "numToxic", "numSafe", "numUnknown")
@@ -185,6 +186,30 @@ def products_with_chemical(products: DataFrame, casrn: str) -> DataFrame:
     )
 
 
+def hazard_list_overlap(chemicals: DataFrame) -> DataFrame:
+    """Profiles on both of each pair of hazard lists (and on each list alone).
+
+    One aggregate of conditional counts over the profile, one per pair of
+    lists with the diagonal giving each list's size, turned into rows; no
+    pairs are formed per chemical.
+    """
+    pairs = [
+        (a, fa, b, fb)
+        for i, (a, fa, _) in enumerate(HAZARD_LISTS)
+        for (b, fb, _) in HAZARD_LISTS[i:]
+    ]
+    counts = chemicals.agg(
+        *[F.count(F.when((F.col(fa) == 1) & (F.col(fb) == 1), 1)).alias(f"{a}__{b}") for a, fa, b, fb in pairs]
+    )
+    rows = F.array(
+        *[
+            F.struct(F.lit(a).alias("list_a"), F.lit(b).alias("list_b"), F.col(f"{a}__{b}").alias("numChemicals"))
+            for a, _, b, _ in pairs
+        ]
+    )
+    return counts.select(F.inline(rows))
+
+
 # Reference SQL (DuckDB) for the fixed reports, over views named ``profile``,
 # ``categories`` and ``productsummary``.
 TOP_CARCINOGENS_SQL = """
@@ -248,3 +273,17 @@ def search_sql(view: str, column: str, order: str) -> str:
         f"SELECT * FROM {view} WHERE {column} LIKE '%' || $term || '%' ESCAPE '\\' "
         f"ORDER BY {order} LIMIT 10"
     )
+
+
+def _hazard_list_overlap_sql() -> str:
+    parts = []
+    for i, (a, fa, _) in enumerate(HAZARD_LISTS):
+        for b, fb, _ in HAZARD_LISTS[i:]:
+            parts.append(
+                f"SELECT '{a}' AS list_a, '{b}' AS list_b, "
+                f"CAST(count(*) FILTER (WHERE {fa} = 1 AND {fb} = 1) AS BIGINT) AS numChemicals FROM profile"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+HAZARD_LIST_OVERLAP_SQL = _hazard_list_overlap_sql()

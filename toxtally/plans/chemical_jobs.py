@@ -214,6 +214,10 @@ def search_products_job(spark: SparkSession, data_dir: str, term: str = DEFAULT_
     return rep.search_products(_productsummary(spark, data_dir), term)
 
 
+def hazard_list_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.hazard_list_overlap(_profile(spark, data_dir))
+
+
 def toxicity_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.toxicity_overview(_profile(spark, data_dir))
 
