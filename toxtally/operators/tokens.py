@@ -108,22 +108,27 @@ def approx_distinct_words(words: DataFrame) -> DataFrame:
 def approx_top_words(words: DataFrame, min_share: float = 0.001, floor_share: float = 0.0008) -> DataFrame:
     """Words holding at least ``min_share`` of all occurrences.
 
-    A frequent-items pass (bounded summaries per task, merged in a tree)
-    yields a candidate set that contains every word above ``floor_share``
-    and has at most ``1 / floor_share`` entries.  Only those candidates are
-    then counted, through a broadcast semi-join whose size bound is that
-    limit, so no exact count of the whole vocabulary is ever built.  A word
-    is returned when its count reaches the midpoint of the two shares.
+    A frequent-items pass (bounded summaries per task, merged once) yields a
+    candidate set that contains every word above ``floor_share`` and has at
+    most ``1 / floor_share`` entries, so it is broadcast with a proven size
+    bound.  A second pass counts only the candidates: every other word falls
+    into one null group, which map-side combining reduces to a row per task,
+    and the total of all groups is the number of occurrences.  No exact count
+    of the whole vocabulary is built.  A word is returned when its count
+    reaches the midpoint of the two shares.
     """
-    total = words.agg(F.count(F.lit(1)).alias("n"))
     candidates = words.stat.freqItems(["word"], support=floor_share).select(
-        F.explode("word_freqItems").alias("word")
+        F.explode("word_freqItems").alias("word"), F.lit(True).alias("is_candidate")
     )
-    counted = words.join(F.broadcast(candidates), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).alias("cnt")
+    grouped = (
+        words.join(F.broadcast(candidates), "word", "left")
+        .select(F.when(F.col("is_candidate"), F.col("word")).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    total = grouped.agg(F.sum("cnt").alias("n"))
     cut = (min_share + floor_share) / 2
-    return counted.where(F.col("cnt") >= total.scalar() * cut).select(
+    return grouped.where(F.col("word").isNotNull() & (F.col("cnt") >= total.scalar() * cut)).select(
         "word", F.col("cnt").cast("double").alias("estCount")
     )
 
