@@ -141,3 +141,37 @@ def test_summary_laws(spark, sf001):
     assert bad.count() == 0
     depth1 = summ.category_summary_at_depth(raw.uses, profile, 1)
     assert as_rows(depth1.collect()) == as_rows(cats.collect())
+
+
+def test_hot_chemical_key_matches_brute_force(spark):
+    """One made-up chemical is a third of all product rows."""
+    registry = [("C", f"{i}-00-0", f"chem {i}") for i in range(60)] + [("C", "0-00-0", "chem zero alias")]
+    uses = [(f"{i}-00-0", f"use{i % 5} detail", "U") for i in range(60)]
+    products = [("P", "0-00-0", "x", f"product {i % 97}", f"maker {i % 7}", "label") for i in range(3000)]
+    products += [("P", f"{1 + i % 59}-00-0", "x", f"product {i % 89}", None, "label") for i in range(6000)]
+    safer = [(f"{i}-00-0", "n", "f", "Green [Circle]") for i in range(0, 60, 4)]
+    hazards = [("cancer", f"{i}-00-0", "n") for i in range(0, 60, 3)] + [("pbt", "0-00-0", "n")]
+    raw = RawTables(
+        registry=spark.createDataFrame(registry, "CODE string, CASRN string, Name string"),
+        uses=spark.createDataFrame(uses, "CASRN string, Description_CPCAT string, CODE string"),
+        products=spark.createDataFrame(
+            products,
+            "CODE string, CASRN string, ChemicalName string, ProductName string, Manufacturer string, Source string",
+        ).repartition(8),
+        safer=spark.createDataFrame(safer, "CAS string, Chemical_Name string, Functional_Use string, List_Call string"),
+        hazards=spark.createDataFrame(hazards, "list_name string, CAS_Registry_Number string, Chemical_Name string"),
+    )
+    profile = raw.profile()
+    products_clean = prof.clean_products(raw.products)
+    got = summ.product_summary(products_clean, profile)
+    joined = products_clean.join(profile, "CASRN")
+    brute = joined.groupBy("ProductName").agg(
+        F.count("Name").alias("numChemicals"),
+        F.sum("ToxicityScore").cast("bigint").alias("sumToxicity"),
+        F.sum("isSafe").cast("bigint").alias("numSafe"),
+    )
+    assert as_rows(got.select("ProductName", "numChemicals", "sumToxicity", "numSafe").collect()) == as_rows(
+        brute.collect()
+    )
+    zero = {r.Name: r.numProducts for r in profile.where(F.col("CASRN") == "0-00-0").collect()}
+    assert zero == {"chem 0": 3000, "chem zero alias": 3000}
