@@ -3,13 +3,16 @@
 Layout under the store folder::
 
     base/                 counts left by an earlier run (may be empty)
-    updates/batch_id=N/   absolute counts of the words changed by batch N
+    updates/batch_id=N/   running counts the stream reached for the words
+                          changed by batch N
 
-Each micro-batch overwrites only its own ``batch_id`` folder with the
-absolute count each changed word has reached, so replaying a batch after a
-failure rewrites the same rows and never adds twice.  The current value of a
-word is its row in the highest batch folder, or its base row if no batch has
-touched it; reading is one partially aggregated ``max_by`` per word.
+Each micro-batch overwrites only its own ``batch_id`` folder with the count
+each changed word has reached since the stream began, so replaying a batch
+after a failure rewrites the same rows and never adds twice, and a batch
+costs work for its own words only.  The current value of a word is its base
+count plus its running count in the highest batch folder that has it;
+reading is one partially aggregated ``max_by`` per word and one join with
+the base.
 
 A store belongs to one streaming checkpoint, because batch ids restart with
 a new checkpoint.  :func:`compact_store` folds a store into a new store's
@@ -55,27 +58,31 @@ def read_base(spark: SparkSession, store: str) -> DataFrame:
 
 
 def upsert_counts(spark: SparkSession, store: str, changed: DataFrame, batch_id: int) -> None:
-    """Write the absolute counts of the words a batch changed.
+    """Write the running counts of the words a batch changed.
 
-    ``changed`` holds each changed word's running count since the stream
-    began; the base count is added so the stored value is absolute.
+    ``changed`` holds each changed word's count since the stream began (the
+    stream's aggregation state), which makes the write idempotent.
     """
-    base = read_base(spark, store).withColumnRenamed("count", "base_count")
-    absolute = changed.join(base, "word", "left").select(
-        "word", (F.col("count") + F.coalesce(F.col("base_count"), F.lit(0))).cast("bigint").alias("count")
+    changed.select("word", F.col("count").cast("bigint")).write.mode("overwrite").parquet(
+        f"{_updates(store)}/batch_id={int(batch_id)}"
     )
-    absolute.write.mode("overwrite").parquet(f"{_updates(store)}/batch_id={int(batch_id)}")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current count of every word in the store."""
-    base = read_base(spark, store).select("word", "count", F.lit(-1).cast("long").alias("batch_id"))
+    """The current count of every word in the store: base plus stream."""
+    base = read_base(spark, store)
     fs, path = serving._hadoop_path(spark, _updates(store))
     if not fs.exists(path):
         return base.select("word", "count")
     updates = spark.read.schema(COUNT_SCHEMA + ", batch_id long").parquet(_updates(store))
-    both = base.unionByName(updates.select("word", "count", F.col("batch_id").cast("long")))
-    return both.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    latest = updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("streamed"))
+    both = latest.join(base.withColumnRenamed("count", "base_count"), "word", "full_outer")
+    return both.select(
+        "word",
+        (F.coalesce(F.col("base_count"), F.lit(0)) + F.coalesce(F.col("streamed"), F.lit(0)))
+        .cast("bigint")
+        .alias("count"),
+    )
 
 
 def compact_store(spark: SparkSession, store: str, new_store: str) -> None:

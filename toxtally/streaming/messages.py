@@ -10,7 +10,7 @@ Spark's checkpointed streaming state (RocksDB on a cluster), so each
 micro-batch costs work for its own ids only, never a scan of the history:
 
 * de-duplication is a streaming ``min_by`` aggregate per id, all on the JVM;
-* the quarantine needs a verdict per delivery, so a stateful processor keeps
+* the quarantine needs a decision per delivery, so a stateful processor keeps
   a map of seen ids, grouped by hash bucket so that one Python call serves
   many ids.
 
@@ -93,8 +93,9 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 CLASSIFIED_SCHEMA = MESSAGE_SCHEMA + ", reason string"
 # Message ids are spread over this many state groups; each group keeps a map
-# from id to a seen flag in the state store.
-SEEN_BUCKETS = 256
+# from id to a seen flag in the state store.  The groups are the state's keys,
+# so the number is fixed for the life of a checkpoint.
+SEEN_BUCKETS = 1024
 
 
 class RepeatMarker(StatefulProcessor):
