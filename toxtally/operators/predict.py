@@ -73,7 +73,7 @@ def build_pipeline(reg_param: float = 0.1) -> Pipeline:
         inputCols=["tf3", "tf4", "tfc", "logCategories", "logProducts"], outputCol="features"
     )
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=50, tol=1e-4
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=20, tol=1e-4
     )
     return Pipeline(stages=[chars, grams3, grams4, tf3, tf4, tfc, assemble, lr])
 
