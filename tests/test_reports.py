@@ -129,3 +129,22 @@ def test_hazard_list_overlap(tables, spark):
     assert hand[("cancer", "reproductive")] == 1 and hand[("cancer", "cancer")] == 1
     assert hand[("greenhouse_gas", "greenhouse_gas")] == 1 and hand[("cancer", "greenhouse_gas")] == 0
     assert len(hand) == 36
+
+
+def test_category_toxic_share(tables):
+    frames, con = tables
+    share = rep.category_toxic_share(frames["categories"])
+    assert as_rows(share.collect(), ordered=True) == as_rows(
+        con.execute(rep.CATEGORY_TOXIC_SHARE_SQL).fetchall(), ordered=True
+    )
+
+
+def test_top_toxic_manufacturers(spark, sf001):
+    raw = RawTables.read(spark, sf001)
+    mans = summ.manufacturer_summary(prof.clean_products(raw.products), raw.profile())
+    con = duck_for(sf001)
+    con.execute(f"CREATE TABLE profile AS {prof.CHEMICAL_PROFILE_SQL}")
+    con.execute("CREATE TABLE manufacturers AS " + summ.summary_sql(summ.PRODUCT_ROWS_SQL, "Manufacturer"))
+    got = rep.top_toxic_manufacturers(mans)
+    want = con.execute(rep.TOP_TOXIC_MANUFACTURERS_SQL).fetchall()
+    assert as_rows(got.collect(), ordered=True) == as_rows(want, ordered=True)

@@ -186,6 +186,27 @@ def products_with_chemical(products: DataFrame, casrn: str) -> DataFrame:
     )
 
 
+def top_toxic_manufacturers(manufacturers: DataFrame, k: int = 10) -> DataFrame:
+    """Manufacturers whose product rows carry the highest summed toxicity."""
+    return top_k(
+        manufacturers,
+        [_desc("sumToxicity"), _desc("numToxic"), _asc("Manufacturer")],
+        k,
+        ("Manufacturer", "sumToxicity", *PRODUCT_MIX_COLUMNS),
+    )
+
+
+def category_toxic_share(categories: DataFrame) -> DataFrame:
+    """Share of each category's chemical rows that are toxic, highest first.
+
+    Categories whose rows all lack a name (``numChemicals`` 0) have no share.
+    """
+    share = F.when(F.col("numChemicals") > 0, F.col("numToxic") / F.col("numChemicals"))
+    return categories.select(
+        "category", "numChemicals", "numToxic", "numSafe", "numUnknown", share.alias("toxicShare")
+    ).orderBy(F.col("toxicShare").desc_nulls_last(), _desc("numChemicals"), _asc("category"))
+
+
 def hazard_list_overlap(chemicals: DataFrame) -> DataFrame:
     """Profiles on both of each pair of hazard lists (and on each list alone).
 
@@ -274,6 +295,17 @@ def search_sql(view: str, column: str, order: str) -> str:
         f"ORDER BY {order} LIMIT 10"
     )
 
+TOP_TOXIC_MANUFACTURERS_SQL = """
+SELECT Manufacturer, sumToxicity, numChemicals, numToxic, numSafe, numUnknown FROM manufacturers
+ORDER BY sumToxicity DESC, numToxic DESC, Manufacturer ASC NULLS FIRST LIMIT 10
+"""
+CATEGORY_TOXIC_SHARE_SQL = """
+SELECT category, numChemicals, numToxic, numSafe, numUnknown,
+       CASE WHEN numChemicals > 0 THEN numToxic / numChemicals END AS toxicShare
+FROM categories
+ORDER BY toxicShare DESC NULLS LAST, numChemicals DESC, category ASC NULLS FIRST
+"""
+
 
 def _hazard_list_overlap_sql() -> str:
     parts = []

@@ -218,6 +218,15 @@ def hazard_list_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.hazard_list_overlap(_profile(spark, data_dir))
 
 
+def top_toxic_manufacturers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return rep.top_toxic_manufacturers(summ.manufacturer_summary(prof.clean_products(raw.products), raw.profile()))
+
+
+def category_toxic_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.category_toxic_share(_categories(spark, data_dir))
+
+
 def toxicity_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.toxicity_overview(_profile(spark, data_dir))
 
