@@ -226,11 +226,26 @@ def run_dedup(
     return read_earliest(spark, out_dir)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def require_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store, which keyed map state needs.
+
+    Set on the session when another provider is configured; it applies to
+    queries started afterwards and is recorded in their checkpoints.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def run_quarantine(
     spark: SparkSession, source_dir: str, passed_dir: str, quarantine_dir: str, checkpoint_dir: str,
     glob: str = "*.parquet", max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Validate the feed; returns the quarantine table (msg_id, received_at, reason)."""
+    require_rocksdb_state(spark)
     stream = read_message_stream(spark, source_dir, glob, max_files_per_trigger)
     run_batches(classify_deliveries(stream), quarantine_batch(passed_dir, quarantine_dir), checkpoint_dir)
     return read_batches(spark, quarantine_dir, "msg_id bigint, received_at timestamp, reason string").select(

@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toxtally.operators.tokens import count_words, hourly_word_counts, tokenize_messages, track_filter
 from toxtally.sources import count_store
-from toxtally.streaming.messages import read_message_stream, run_batches, run_to_parquet
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from toxtally.streaming.messages import read_message_stream, require_rocksdb_state, run_batches, run_to_parquet
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (takes effect for new checkpoints)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    require_rocksdb_state(spark)
 
 
 def tracked_word_stream(messages: DataFrame) -> DataFrame:
