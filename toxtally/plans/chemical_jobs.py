@@ -10,6 +10,7 @@ them in a fresh folder under the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toxtally.operators import audit
 from toxtally.operators import profile as prof
@@ -244,11 +245,19 @@ def untested_high_exposure_chemicals_job(spark: SparkSession, data_dir: str) ->
 
 
 def products_with_chemical_job(spark: SparkSession, data_dir: str, casrn: str | None = None) -> DataFrame:
-    """Products listing a registry number; by default the most widely used one."""
-    products = _products(spark, data_dir)
+    """Products listing a registry number; by default the most widely used one.
+
+    The raw key column is first filtered with ``contains``, which reaches the
+    Parquet scan (a padded key still contains the bare one), so row groups
+    whose dictionary lacks the key can be skipped; the exact trimmed match
+    follows.
+    """
+    raw_products = _raw(spark, data_dir).products
     if casrn is None:
-        casrn = audit.most_listed_key(products)
-    return rep.products_with_chemical(products, casrn)
+        casrn = audit.most_listed_key(prof.clean_products(raw_products))
+    key = casrn.strip(" ")
+    narrowed = prof.clean_products(raw_products.where(F.col("CASRN").contains(key)))
+    return rep.products_with_chemical(narrowed, key)
 
 
 # Data quality ----------------------------------------------------------------
