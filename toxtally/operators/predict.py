@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 # Hashed feature space sizes (powers of two).
-NAME_FEATURES = 1 << 14
+NAME_FEATURES = 1 << 13
 CATEGORY_FEATURES = 1 << 10
 
 
