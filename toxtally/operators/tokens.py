@@ -9,7 +9,7 @@ generation; no Python runs per message or per token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxtally.functions.text import is_ascii_word, is_markup, split_tokens, strip_token, tracked_message
@@ -128,10 +128,14 @@ def approx_top_words(words: DataFrame, min_share: float = 0.001, floor_share: fl
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    total = grouped.agg(F.sum("cnt").alias("n"))
+    # At most 1 / floor_share + 1 rows remain, so the total is a window over
+    # that bounded result rather than a second pass over the words.
+    total = F.sum("cnt").over(Window.partitionBy())
     cut = (min_share + floor_share) / 2
-    return grouped.where(F.col("word").isNotNull() & (F.col("cnt") >= total.scalar() * cut)).select(
-        "word", F.col("cnt").cast("double").alias("estCount")
+    return (
+        grouped.withColumn("n", total)
+        .where(F.col("word").isNotNull() & (F.col("cnt") >= F.col("n") * cut))
+        .select("word", F.col("cnt").cast("double").alias("estCount"))
     )
 
 
