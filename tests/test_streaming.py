@@ -211,3 +211,15 @@ def test_hourly_batch_uses_same_code(spark):
     )
     got = as_rows(tok.hourly_word_counts(df).collect())
     assert got == as_rows([(T0, "a", 2), (minutes(60), "b", 1)])
+
+
+def test_hourly_stream_plus_open_hours_equals_batch(spark, sf0001, scratch):
+    source = spark.read.parquet(f"{sf0001}/messages.parquet").orderBy("received_at").toPandas()
+    feed = f"{scratch}/feed"
+    for i, part in enumerate(range(0, len(source), 150)):
+        write_feed_file(feed, i, list(source.iloc[part : part + 150].itertuples(index=False, name=None)))
+    wc.hourly_word_count_stream(spark, feed, f"{scratch}/out", f"{scratch}/ckpt")
+    got = wc.read_hourly_counts(spark, f"{scratch}/out", f"{scratch}/ckpt")
+    batch = spark.read.schema(msg.MESSAGE_SCHEMA).parquet(feed)
+    words = tok.tokenize_messages(tok.track_filter(batch), keep=("msg_id", "created_at"))
+    assert as_rows(got.collect()) == as_rows(tok.hourly_word_counts(words).collect())

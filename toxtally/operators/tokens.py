@@ -141,22 +141,38 @@ def approx_top_words(words: DataFrame, min_share: float = 0.001, floor_share: fl
 
 # Reference SQL (DuckDB) for the tokenizer over a ``messages`` view.  The
 # whitespace class, strip set and prefixes are those of the Spark version.
-TOKENIZE_MESSAGES_SQL = r"""
+def tokenize_messages_sql(keep: str = "msg_id", where: str = "") -> str:
+    """Tokenizer SQL carrying the columns ``keep``, with an extra row filter."""
+    return rf"""
 WITH split AS (
-  SELECT msg_id, unnest(regexp_split_to_array(lower(text),
-    '[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS word
-  FROM messages WHERE text IS NOT NULL AND text <> ''
+  SELECT {keep}, unnest(regexp_split_to_array(lower(text),
+    '[\t-\r\x1c-\x20\x{{85}}\x{{a0}}\x{{1680}}\x{{180e}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]+')) AS word
+  FROM messages WHERE text IS NOT NULL AND text <> '' {where}
 ), kept AS (
-  SELECT msg_id, word FROM split
+  SELECT {keep}, word FROM split
   WHERE word <> '' AND NOT (starts_with(word, '#') OR starts_with(word, '@')
                             OR starts_with(word, 'rt') OR starts_with(word, 'http'))
 ), stripped AS (
-  SELECT msg_id, trim(word, '"?><,''.:;)') AS word FROM kept
+  SELECT {keep}, trim(word, '"?><,''.:;)') AS word FROM kept
 )
-SELECT msg_id, word FROM stripped
+SELECT {keep}, word FROM stripped
 WHERE word <> '' AND NOT regexp_matches(word, '[^\x00-\x7F]')
 """
 
+
+# English messages holding a tracked word as a whole piece, any case (RE2).
+TRACKED_MESSAGES_WHERE = (
+    r"AND lang = 'en' AND regexp_matches(text, '(?i)(^|[^\pL\pN_])(a|the|i|you|u)([^\pL\pN_]|$)')"
+)
+
+TOKENIZE_MESSAGES_SQL = tokenize_messages_sql()
+
 WORD_COUNTS_SQL = (
     "SELECT word, CAST(count(*) AS BIGINT) AS count FROM (" + TOKENIZE_MESSAGES_SQL + ") GROUP BY word"
 )
+
+HOURLY_WORD_COUNTS_SQL = (
+    "SELECT date_trunc('hour', created_at) AS window_start, word, CAST(count(*) AS BIGINT) AS count FROM ("
+    + tokenize_messages_sql("msg_id, created_at", TRACKED_MESSAGES_WHERE)
+    + ") GROUP BY 1, 2"
+)

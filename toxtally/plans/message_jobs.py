@@ -100,9 +100,14 @@ def word_count_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts over the whole table (every hour is final)."""
-    words = tok.tokenize_messages(tok.track_filter(_messages(spark, data_dir)), keep=("msg_id", "created_at"))
-    return tok.hourly_word_counts(words)
+    """Stream the feed into hourly counts; returns every hour, closed or open.
+
+    Closed hours were written once by the stream; the hours the watermark
+    has not closed yet are read from the stream's state.
+    """
+    work = serving.new_work_dir(spark, "hourly")
+    wc.hourly_word_count_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", MESSAGE_GLOB)
+    return wc.read_hourly_counts(spark, f"{work}/out", f"{work}/checkpoint")
 
 
 def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:

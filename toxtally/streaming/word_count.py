@@ -12,6 +12,7 @@ vocabulary, not the feed; the RocksDB state store keeps it off the JVM heap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toxtally.operators.tokens import count_words, hourly_word_counts, tokenize_messages, track_filter
 from toxtally.sources import count_store
@@ -71,3 +72,19 @@ def hourly_word_count_stream(
     messages = read_message_stream(spark, source_dir, glob, max_files_per_trigger)
     words = tokenize_messages(track_filter(messages), keep=("msg_id", "created_at"))
     return run_to_parquet(hourly_word_counts(words, lateness), sink_dir, checkpoint_dir, available_now)
+
+
+def read_hourly_counts(spark: SparkSession, sink_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Every hour counted so far: the emitted hours plus those still open.
+
+    Emitted hours are in the sink; hours the watermark has not yet closed
+    are still in the aggregation's state, read through Spark's state data
+    source.  An hour is in one place or the other, never both.
+    """
+    emitted = spark.read.schema("window_start timestamp, word string, count bigint").parquet(sink_dir)
+    open_hours = spark.read.format("statestore").load(checkpoint_dir).select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.word").alias("word"),
+        F.col("value.count").cast("bigint").alias("count"),
+    )
+    return emitted.unionByName(open_hours)
