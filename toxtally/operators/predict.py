@@ -15,6 +15,7 @@ with distributed gradient steps.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 # Hashed feature space sizes (powers of two).
 NAME_FEATURES = 1 << 13
 CATEGORY_FEATURES = 1 << 10
+# Labelled rows per training partition.
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
@@ -94,7 +97,11 @@ def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[D
     weight = F.when(F.col("label") == 1.0, F.lit(total / (2.0 * max(counts.get(1.0, 0), 1)))).otherwise(
         F.lit(total / (2.0 * max(counts.get(0.0, 0), 1)))
     )
-    model = build_pipeline().fit(train.withColumn("weight", weight))
+    # Each training iteration is a Spark job over every partition, so the
+    # labelled rows are packed into partitions of a bounded size: few rows
+    # train in one task, many spread over as many tasks as they need.
+    partitions = max(1, math.ceil(total / TRAIN_ROWS_PER_PARTITION))
+    model = build_pipeline().fit(train.withColumn("weight", weight).coalesce(partitions))
 
     holdout = labelled.where(F.col("holdout"))
     auc = None
