@@ -223,3 +223,15 @@ def test_hourly_stream_plus_open_hours_equals_batch(spark, sf0001, scratch):
     batch = spark.read.schema(msg.MESSAGE_SCHEMA).parquet(feed)
     words = tok.tokenize_messages(tok.track_filter(batch), keep=("msg_id", "created_at"))
     assert as_rows(got.collect()) == as_rows(tok.hourly_word_counts(words).collect())
+
+
+def test_each_batch_upserts_the_running_counts_it_changed(spark, scratch):
+    feed, store, ckpt = f"{scratch}/feed", f"{scratch}/store", f"{scratch}/ckpt"
+    write_feed_file(feed, 1, [(1, minutes(0), minutes(1), "en", "a b a")])
+    wc.stream_word_counts(spark, feed, store, ckpt)
+    write_feed_file(feed, 2, [(2, minutes(2), minutes(3), "en", "b c u")])
+    wc.stream_word_counts(spark, feed, store, ckpt)
+    updates = spark.read.parquet(f"{store}/updates")
+    per_batch = sorted((r.batch_id, r.word, r["count"]) for r in updates.collect())
+    assert per_batch == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1), (1, "u", 1)]
+    assert counts_of(count_store.read_store(spark, store)) == {"a": 2, "b": 2, "c": 1, "u": 1}
