@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 from toxtally.llm import arrays, merges
@@ -253,7 +254,7 @@ def _id_slices(batch: pa.RecordBatch, limit: int = 1 << 21) -> Iterator[pa.Recor
         at = to
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def ids_sha256(ids: pd.Series) -> pd.Series:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
     return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
+from toxtally.llm.filters import HashFilter
 from toxtally.llm.tables import saved
 
 WINDOW = 10
@@ -109,30 +110,6 @@ def _benchmark_marks(benchmark: DataFrame, text: str, item: str) -> DataFrame:
     return marks.select("item", F.explode("marks").alias("m")).select("item", "m.hash", "m.size", "m.around").distinct()
 
 
-def _bitmap(marks: DataFrame) -> np.ndarray:
-    """One bit per possible remainder of a hash, set where the benchmark has it."""
-    slot = F.pmod("hash", F.lit(FILTER_BITS))
-    parts = (
-        marks.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        .collect()  # at most FILTER_BITS / 32768 + 1 rows of 4 KB
-    )
-    bits = np.zeros((FILTER_BITS // 32768 + 2) * 4096, np.uint8)
-    for part, packed in parts:
-        bits[part * 4096 : part * 4096 + len(packed)] = np.frombuffer(packed, np.uint8)
-    return bits
-
-
-def _slot_of(number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where Spark's bitmap functions put a number: byte and bit.
-
-    Bucket b > 0 holds the numbers from 32768 (b - 1) + 1 on; bucket 0 holds 0.
-    """
-    part = np.where(number > 0, (number - 1) // 32768 + 1, 0)
-    bit = np.where(number > 0, (number - 1) % 32768, 0)
-    return part * 4096 + bit // 8, (bit % 8).astype(np.uint8)
-
-
 def contaminated_words(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", benchmark_text: str = "text", item: str = "item_id"
 ) -> DataFrame:
@@ -145,20 +122,16 @@ def contaminated_words(
     three new ones, which replace any of the same name.
     """
     marks = saved(_benchmark_marks(benchmark, benchmark_text, item), "benchmark-marks")
-    bits = _bitmap(marks)
+    known = HashFilter(marks, "hash", FILTER_BITS)
     lengths = [r[0] for r in marks.where("size > 0").select("size").distinct().collect()]  # 9 at most
 
-    def keep(hashes: np.ndarray) -> np.ndarray:
-        byte, bit = _slot_of(np.mod(arrays.signed(hashes), FILTER_BITS))
-        return (bits[byte] >> bit) & 1 == 1
-
     kept = [c for c in documents.columns if c not in ("n_words", "n_hit", "items", "row_key", "marks") and c != text]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in arrays.slices(batches, text):
             words, firsts = arrays.hash_words(*arrays.utf8(batch.column(text)), arrays.ALNUM)
-            found = _marks(words, firsts, lengths, keep)
+            found = _marks(words, firsts, lengths, known.may_have)
             keys = np.arange(row, row + len(batch))
             row += len(batch)
             yield pa.RecordBatch.from_arrays(

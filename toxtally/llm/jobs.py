@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtally.llm import bpe, chat, decontaminate, exact_dedup, language, licenses, url_rules
+from toxtally.llm import bpe, chat, decontaminate, exact_dedup, jaccard_join, language, licenses, url_rules
 from toxtally.sources import serving
 from toxtally.sources.raw import table_path
 
@@ -100,3 +100,9 @@ def token_digests_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
         bpe.ids_sha256("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicate_groups(documents).select("doc_id", "n_shingles", "component_id")

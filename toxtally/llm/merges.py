@@ -42,6 +42,8 @@ class WordMerges:
 
     def encode(self, words: pa.StringArray) -> pa.ListArray:
         """Token ids of words that match :data:`PLAIN_WORD`."""
+        if not len(words):
+            return pa.array([], pa.list_(pa.int32()))
         lower = pc.utf8_lower(words)
         stops = pc.match_substring_regex(lower, "[.,]$").to_numpy(zero_copy_only=False)
         offsets = np.frombuffer(lower.buffers()[1], np.int32)[lower.offset : lower.offset + len(lower) + 1].astype(np.int64)
@@ -83,7 +85,7 @@ class WordMerges:
         all_words, all_symbols = np.concatenate(done_words), np.concatenate(done_symbols)
         order = np.argsort(all_words, kind="stable")
         counts = np.bincount(all_words, minlength=int(firsts.sum()))
-        per_string = np.add.reduceat(counts, np.cumsum(firsts)[offsets[:-1] - offsets[0]] - 1) if len(words) else counts
+        per_string = np.add.reduceat(counts, np.cumsum(firsts)[offsets[:-1] - offsets[0]] - 1)
         out = np.zeros(len(words) + 1, np.int32)
         np.cumsum(per_string, out=out[1:])
         return pa.ListArray.from_arrays(pa.array(out), pa.array(all_symbols[order]))
