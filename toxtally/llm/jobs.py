@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtally.llm import bpe, chat, decontaminate, exact_dedup, jaccard_join, language, licenses, url_rules
+from toxtally.llm import bpe, chat, decontaminate, exact_dedup, jaccard_join, language, licenses, repeated_text, url_rules
 from toxtally.sources import serving
 from toxtally.sources.raw import table_path
 
@@ -106,3 +106,10 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return jaccard_join.near_duplicate_groups(documents).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that repeat."""
+    left = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
