@@ -185,9 +185,7 @@ def _encode_long(documents: DataFrame, definition: str, text: str, kept: list[st
         return [(i, *x) for i, x in enumerate(codec(definition).cut(value))]
 
     @F.pandas_udf("array<int>")
-    def encode_stretch(stretch, word, last):
-        import pandas as pd
-
+    def encode_stretch(stretch: pd.Series, word: pd.Series, last: pd.Series) -> pd.Series:
         own = codec(definition)
         return pd.Series(
             [

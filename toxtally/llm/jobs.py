@@ -10,11 +10,23 @@ digests, one row per document.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtally.llm import bpe, chat, decontaminate, exact_dedup, jaccard_join, language, licenses, repeated_text, url_rules
+from toxtally.llm import (
+    bpe,
+    chat,
+    decontaminate,
+    exact_dedup,
+    jaccard_join,
+    language,
+    licenses,
+    repeated_text,
+    surrogates,
+    url_rules,
+)
 from toxtally.sources import serving
 from toxtally.sources.raw import table_path
 
@@ -113,3 +125,9 @@ def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def surrogates_job(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The documents with personal data replaced; without a key, a new one is drawn."""
+    secret = key.encode() if key else secrets.token_bytes(32)
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), secret)
