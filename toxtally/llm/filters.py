@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 # Numbers in one bucket of Spark's bitmap functions, and its bytes.
 _BUCKET, _BYTES = 32768, 4096
@@ -35,3 +37,12 @@ class HashFilter:
         part = np.where(number > 0, (number - 1) // _BUCKET + 1, 0)
         bit = np.where(number > 0, (number - 1) % _BUCKET, 0)
         return (self.bits[part * _BYTES + bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1
+
+    def may_have_column(self, column: str) -> Column:
+        """The same test as a column expression."""
+
+        @F.pandas_udf(BooleanType())
+        def test(hashes: pd.Series) -> pd.Series:
+            return pd.Series(self.may_have(hashes.to_numpy(np.int64)))
+
+        return test(column)

@@ -1,8 +1,8 @@
 """External induced sorting: suffix order and common prefixes of text on disk.
 
 The suffixes of a string are sorted by induction.  Those that start a rising
-run after a falling one are sorted first, by recursion on a string of a third
-of the length or less.  From their order a queue derives all others: taking
+run after a falling one are sorted first, by recursion on a string of half
+the length or less, until that is short enough for memory.  From their order a queue derives all others: taking
 the smallest suffix out tells where the suffix one letter longer belongs, and
 that one goes into the queue in turn.  One pass goes up and one down.
 
@@ -25,6 +25,9 @@ RANGE = 1 << 16
 # Entries that all ranges keep in memory before they go to disk.
 IN_MEMORY = 1 << 21
 
+# Letters of a string that is ranked in memory instead of by another round of induction.
+SMALL = 1 << 23
+
 _FAR = np.iinfo(np.int64).max
 
 
@@ -279,6 +282,28 @@ def _rising(letters: np.ndarray) -> np.ndarray:
     return np.append(step, 1)[following] > 0
 
 
+def _rank_in_memory(names: np.ndarray) -> np.ndarray:
+    """Suffixes of a short string, ascending: groups of equal prefixes are split by ever longer ones."""
+    order = np.argsort(names, kind="stable")
+    first = np.append(True, names[order][1:] != names[order][:-1])
+    rank = np.empty(len(names) + 1, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(first, np.arange(len(names)), 0))
+    rank[-1] = -1  # beyond the end
+    tied = np.flatnonzero(~(first & np.append(first[1:], True)))
+    width = 1
+    while len(tied):
+        own, suffix = rank[order[tied]], order[tied]
+        key = own << 32 | rank[np.minimum(suffix + width, len(names))] + 1
+        by_key = np.argsort(key)
+        suffix, key = suffix[by_key], key[by_key]
+        order[tied] = suffix
+        first = np.append(True, key[1:] != key[:-1])
+        rank[suffix] = np.maximum.accumulate(np.where(first, tied, 0))
+        tied = tied[~(first & np.append(first[1:], True))]
+        width *= 2
+    return order
+
+
 def suffix_order(letters: np.ndarray, folder: str, cap: int = 0) -> _Tape:
     """All suffixes but the last from the largest down, as rows (suffix, shared).
 
@@ -311,10 +336,13 @@ def suffix_order(letters: np.ndarray, folder: str, cap: int = 0) -> _Tape:
     if names[-1] + 1 < len(order):
         named = np.empty(len(letters), np.int64)
         named[order] = names
-        inner = suffix_order(named[starts], folder)
-        rank = np.concatenate([inner.read(i, i + RANGE)[:, 0] for i in range(0, inner.rows, RANGE)])
-        inner.drop()
-        order = np.append(starts[rank], len(letters) - 1)[::-1]
+        if len(starts) <= SMALL:
+            rank = _rank_in_memory(named[starts])[1:]
+        else:
+            inner = suffix_order(named[starts], folder)
+            rank = np.concatenate([inner.read(i, i + RANGE)[:, 0] for i in range(0, inner.rows, RANGE)])[::-1]
+            inner.drop()
+        order = np.append(len(letters) - 1, starts[rank])
     shared = np.zeros(len(order), np.int64)
     for lo in range(1, len(order) if cap else 0, RANGE):
         shared[lo : lo + RANGE] = common_prefix(letters, order[lo - 1 : lo + RANGE - 1][: len(order) - lo], order[lo : lo + RANGE], cap)

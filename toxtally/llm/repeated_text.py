@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
+from toxtally.llm.filters import HashFilter
 from toxtally.llm.induced_sort import RANGE, suffix_order
 from toxtally.llm.tables import saved
 
@@ -30,6 +31,8 @@ LENGTH = 400
 GRAM = 64
 # Segment text that one task sorts, in bytes; the hot segments of one hash may exceed it.
 SHARD_BYTES = 1 << 22
+# Bits of the filters that keep most other texts from being shuffled: 2 MB (a prime, as row keys end alike).
+FILTER_BITS = 16_777_213
 
 _ALL_BYTES = arrays.mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _SEGMENT = "at bigint, n bigint, anchor bigint, content bigint, twice boolean"
@@ -182,7 +185,8 @@ def remove_repeated_text(documents: DataFrame, text: str = "text", length: int =
         "chosen-segments",
     )
     volume = chosen.select(F.explode("segments").alias("s")).agg(F.sum(F.col("s.n") + length)).first()[0] or 0
-    texts = _cut(rows.select("row_key", text).join(chosen, "row_key").drop("row_key"), text, length)
+    wanted = HashFilter(chosen, "row_key", FILTER_BITS).may_have_column("row_key")
+    texts = _cut(rows.select("row_key", text).where(wanted).join(chosen, "row_key").drop("row_key"), text, length)
     found = _sort_shards(texts, volume // SHARD_BYTES + 1, length).where(F.size("starts") > 0)
     whole = distinct.where("copies > 1").select(
         *same, F.array(F.struct(F.lit(0).cast("bigint").alias("first"), (F.col("n") - 1).alias("last"))).alias("starts")
@@ -226,8 +230,12 @@ def remove_repeated_text(documents: DataFrame, text: str = "text", length: int =
 
     types_out = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
     types = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
+    touched = HashFilter(spans, "row_key", FILTER_BITS).may_have_column("row_key")
+    untouched = rows.where(~touched).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return (
-        rows.join(spans, "row_key", "left")
+        rows.where(touched)
+        .join(spans, "row_key", "left")
+        .unionByName(untouched)
         .drop("row_key")
         .mapInArrow(remove, f"{types}n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary")
     )
