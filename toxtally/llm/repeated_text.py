@@ -30,7 +30,7 @@ from toxtally.llm.tables import saved
 LENGTH = 400
 GRAM = 64
 # Segment text that one task sorts, in bytes; the hot segments of one hash may exceed it.
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 # Bits of the filters that keep most other texts from being shuffled: 2 MB (a prime, as row keys end alike).
 FILTER_BITS = 16_777_213
 
