@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CAS_SHAPE = r"^[0-9]{2,7}-[0-9]{2}-[0-9]$"
+CAS_SHAPE = r"^[0-9]{2,7}-[0-9]{2}-[0-9]\z"
 
 # Problem labels, in the order they are tested.
 MISSING = "missing"

@@ -26,11 +26,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toxtally.sources import serving
+
 log = logging.getLogger(__name__)
 
 # Hashed feature space sizes (powers of two).
-NAME_FEATURES = 1 << 13
-CATEGORY_FEATURES = 1 << 10
+NAME_FEATURES = 1 << 18
+CATEGORY_FEATURES = 1 << 12
 # Labelled rows per training partition.
 TRAIN_ROWS_PER_PARTITION = 100_000
 
@@ -76,7 +78,7 @@ def build_pipeline(reg_param: float = 0.1) -> Pipeline:
         inputCols=["tf3", "tf4", "tfc", "logCategories", "logProducts"], outputCol="features"
     )
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=20, tol=1e-4
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=100, tol=1e-4
     )
     return Pipeline(stages=[chars, grams3, grams4, tf3, tf4, tfc, assemble, lr])
 
@@ -86,6 +88,7 @@ def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[D
 
     Returns the scores (``CASRN``, ``Name``, ``pToxic``) and the hold-out
     area under the ROC curve, or ``None`` when the hold-out lacks a label.
+    Without any labelled row there is nothing to learn from: no scores.
     """
     # Used for the label counts, training, the hold-out and scoring: compute
     # the profile join once.  Lost blocks are recomputed from the plan.
@@ -94,6 +97,10 @@ def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[D
     train = labelled.where(~F.col("holdout"))
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
+    if not total:
+        nothing = data.select("CASRN", "Name", F.lit(None).cast("double").alias("pToxic")).where(F.lit(False))
+        data.unpersist()
+        return nothing, None
     weight = F.when(F.col("label") == 1.0, F.lit(total / (2.0 * max(counts.get(1.0, 0), 1)))).otherwise(
         F.lit(total / (2.0 * max(counts.get(0.0, 0), 1)))
     )
@@ -116,4 +123,6 @@ def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[D
     scores = scored.select(
         "CASRN", "Name", vector_to_array("probability").getItem(1).alias("pToxic")
     )
+    scores = serving.stored(scores, "toxicity-scores")
+    data.unpersist()
     return scores, auc

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxtally.operators.profile import HAZARD_LISTS, chemical_categories
+from toxtally.sources import serving
 
 # Measure name and the profile column it sums, in serving-table column order.
 MEASURES: tuple[tuple[str, str], ...] = (
@@ -59,7 +60,7 @@ def summarize(rows: DataFrame, key: str, profiles: DataFrame) -> DataFrame:
     ``rows`` holds one row per occurrence (repeats count again) with columns
     ``CASRN`` and ``key``; rows whose key has no profile drop.
     """
-    sums = profile_sums_by_key(profiles)
+    sums = serving.stored(profile_sums_by_key(profiles), "profile-sums")
     joined = rows.select("CASRN", key).join(sums, "CASRN", "inner")
     return joined.groupBy(key).agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURE_NAMES]).select(
         key, *MEASURE_NAMES
@@ -98,7 +99,7 @@ def category_members(chemcat: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def product_ingredient_profiles(products: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every product row with the profile of each of its chemical's names."""
-    prof = profiles.select("CASRN", *MEMBER_PROFILE_COLUMNS)
+    prof = serving.stored(profiles.select("CASRN", *MEMBER_PROFILE_COLUMNS), "profiles")
     return products.join(prof, "CASRN", "inner").select(
         "CASRN", "ProductName", "Manufacturer", *MEMBER_PROFILE_COLUMNS
     )

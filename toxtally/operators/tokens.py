@@ -92,11 +92,9 @@ def hourly_word_counts(words: DataFrame, lateness: str = "7 hours") -> DataFrame
     )
 
 
-# Requested relative standard deviation of the vocabulary sketch.  Spark
-# sizes it to 2^15 registers, a standard error of about 0.58%, so the 2%
-# tolerance is three and a half standard errors away, at half the register
-# array of a 0.5% request.
-DISTINCT_WORDS_RSD = 0.008
+# Relative standard deviation of the vocabulary sketch: the 2% tolerance is
+# four standard errors away.
+DISTINCT_WORDS_RSD = 0.005
 
 
 def approx_distinct_words(words: DataFrame) -> DataFrame:

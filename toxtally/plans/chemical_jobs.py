@@ -290,5 +290,7 @@ def approx_distinct_products_per_chemical_job(spark: SparkSession, data_dir: str
 
 def predict_unknown_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    scores, _auc = predict_unknown_toxicity(raw.profile(), prof.chemical_categories(raw.uses))
+    scores, auc = predict_unknown_toxicity(raw.profile(), prof.chemical_categories(raw.uses))
+    quality = spark.createDataFrame([(auc,)], "holdout_roc_auc double")
+    serving.write_table(quality, f"{serving.new_work_dir(spark, 'toxicity-model')}/quality")
     return scores

@@ -251,6 +251,7 @@ def read_chemicals_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", None)

@@ -3,24 +3,26 @@
 Layout under the store folder::
 
     base/                 counts left by an earlier run (may be empty)
-    updates/batch_id=N/   running counts the stream reached for the words
-                          changed by batch N
+    updates/writer=W/batch_id=N/
+                          running counts that the stream with checkpoint W
+                          reached for the words changed by its batch N
 
 Each micro-batch overwrites only its own ``batch_id`` folder with the count
 each changed word has reached since the stream began, so replaying a batch
 after a failure rewrites the same rows and never adds twice, and a batch
 costs work for its own words only.  The current value of a word is its base
-count plus its running count in the highest batch folder that has it;
-reading is one partially aggregated ``max_by`` per word and one join with
-the base.
+count plus, for each writer, its running count in the highest batch folder
+that has it.
 
-A store belongs to one streaming checkpoint, because batch ids restart with
-a new checkpoint.  :func:`compact_store` folds a store into a new store's
-base, which is how a new checkpoint continues from an old one.
+Batch ids and running counts restart with a new checkpoint, so each
+checkpoint has an id and a folder of its own: a store reopened with a new
+checkpoint adds to its old counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +59,22 @@ def read_base(spark: SparkSession, store: str) -> DataFrame:
     return serving.read_table(spark, _base(store))
 
 
-def upsert_counts(spark: SparkSession, store: str, changed: DataFrame, batch_id: int) -> None:
+def writer_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id kept in a streaming checkpoint; a new checkpoint gets a new one."""
+    path = f"{checkpoint_dir.rstrip('/')}/count_store_writer"
+    if not serving.is_committed(spark, path):
+        serving.write_table(spark.createDataFrame([(uuid.uuid4().hex,)], "id string"), path)
+    return serving.read_table(spark, path).first()["id"]
+
+
+def upsert_counts(spark: SparkSession, store: str, changed: DataFrame, batch_id: int, writer: str) -> None:
     """Write the running counts of the words a batch changed.
 
     ``changed`` holds each changed word's count since the stream began (the
     stream's aggregation state), which makes the write idempotent.
     """
     changed.select("word", F.col("count").cast("bigint")).write.mode("overwrite").parquet(
-        f"{_updates(store)}/batch_id={int(batch_id)}"
+        f"{_updates(store)}/writer={writer}/batch_id={int(batch_id)}"
     )
 
 
@@ -74,8 +84,9 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     fs, path = serving._hadoop_path(spark, _updates(store))
     if not fs.exists(path):
         return base.select("word", "count")
-    updates = spark.read.schema(COUNT_SCHEMA + ", batch_id long").parquet(_updates(store))
-    latest = updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("streamed"))
+    updates = spark.read.schema(COUNT_SCHEMA + ", writer string, batch_id long").parquet(_updates(store))
+    reached = updates.groupBy("word", "writer").agg(F.max_by("count", "batch_id").alias("reached"))
+    latest = reached.groupBy("word").agg(F.sum("reached").alias("streamed"))
     both = latest.join(base.withColumnRenamed("count", "base_count"), "word", "full_outer")
     return both.select(
         "word",

@@ -70,5 +70,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    The table survives lost executors and ends the lineage.  A join with it
+    reads it straight from a scan, which lets adaptive execution split a hot
+    key; it cannot when an aggregate or another join feeds the join.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def serving_path(serving_dir: str, table: str) -> str:
     return f"{serving_dir.rstrip('/')}/{table}"

@@ -9,7 +9,7 @@ delivered, however far apart two deliveries arrive, and that memory is
 Spark's checkpointed streaming state (RocksDB on a cluster), so each
 micro-batch costs work for its own ids only, never a scan of the history:
 
-* de-duplication is a streaming ``min_by`` aggregate per id, all on the JVM;
+* de-duplication remembers each id with its arrival times, all on the JVM;
 * the quarantine needs a decision per delivery, so a stateful processor keeps
   a map of seen ids, grouped by hash bucket so that one Python call serves
   many ids.
@@ -32,6 +32,9 @@ from toxtally.sources import serving
 MESSAGE_SCHEMA = "msg_id bigint, created_at timestamp, received_at timestamp, lang string, text string"
 MESSAGE_COLUMNS = ("msg_id", "created_at", "received_at", "lang", "text")
 
+# Input of one micro-batch: some minutes of work for a cluster of hundreds of cores.
+BATCH_BYTES = 64 << 30
+
 # Quarantine reasons, in the order they are tested.
 NO_TEXT = "no_text"
 NO_LANG = "no_lang"
@@ -42,16 +45,19 @@ def read_message_stream(
     spark: SparkSession,
     source_dir: str,
     glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the message files of ``source_dir`` in arrival (file) order."""
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-        .select(*MESSAGE_COLUMNS)
-    )
+    """Stream the messages of ``source_dir`` in arrival (file) order.
+
+    ``glob`` names files, or folders that hold files, as a large table does.
+    A micro-batch takes about :data:`BATCH_BYTES`, or so many files if given.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}").select(*MESSAGE_COLUMNS)
 
 
 def run_to_parquet(stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True):
@@ -151,18 +157,6 @@ def classify_deliveries(stream: DataFrame, buckets: int = SEEN_BUCKETS) -> DataF
     )
 
 
-def earliest_deliveries(stream: DataFrame) -> DataFrame:
-    """Per message id, its earliest delivery so far (a streaming aggregate).
-
-    ``min_by`` is merged map-side, so an id delivered very often still sends
-    one partial row per task through the shuffle.  In update mode each batch
-    yields the ids it touched with their earliest delivery.
-    """
-    return stream.groupBy("msg_id").agg(
-        F.min_by(F.struct(*MESSAGE_COLUMNS[1:]), "received_at").alias("r")
-    ).select("msg_id", "r.*")
-
-
 def read_earliest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The de-duplicated table: the earliest delivery written for each id."""
     rows = read_batches(spark, out_dir, MESSAGE_SCHEMA)
@@ -200,7 +194,7 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def message_intake_stream(
-    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The stream of deliveries that carry text."""
     return message_intake(read_message_stream(spark, source_dir, glob, max_files_per_trigger))
@@ -208,19 +202,21 @@ def message_intake_stream(
 
 def run_dedup(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """De-duplicate the feed into ``out_dir``; returns the de-duplicated table.
 
-    Every batch upserts the earliest delivery of the ids it touched into its
-    own ``batch_id`` folder; reading keeps the earliest row per id.
+    The stream drops deliveries that repeat a message and its arrival time;
+    its state holds those two, never the text.  Reading keeps the earliest row
+    per message.
     """
+    require_rocksdb_state(spark)
     stream = read_message_stream(spark, source_dir, glob, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out_dir, batch_id)
 
-    run_batches(earliest_deliveries(stream), upsert, checkpoint_dir, output_mode="update")
+    run_batches(stream.dropDuplicates(["msg_id", "received_at"]), upsert, checkpoint_dir)
     return read_earliest(spark, out_dir)
 
 
@@ -240,7 +236,7 @@ def require_rocksdb_state(spark: SparkSession) -> None:
 
 def run_quarantine(
     spark: SparkSession, source_dir: str, passed_dir: str, quarantine_dir: str, checkpoint_dir: str,
-    glob: str = "*.parquet", max_files_per_trigger: int = 1,
+    glob: str = "*.parquet", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Validate the feed; returns the quarantine table (msg_id, received_at, reason)."""
     require_rocksdb_state(spark)

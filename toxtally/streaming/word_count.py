@@ -35,7 +35,7 @@ def stream_word_counts(
     store: str,
     checkpoint_dir: str,
     glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     initial: DataFrame | None = None,
 ):
@@ -46,10 +46,11 @@ def stream_word_counts(
     never reset.
     """
     count_store.create_store(spark, store, initial)
+    writer = count_store.writer_id(spark, checkpoint_dir)
     counts = tracked_word_stream(read_message_stream(spark, source_dir, glob, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        count_store.upsert_counts(spark, store, batch, batch_id)
+        count_store.upsert_counts(spark, store, batch, batch_id, writer)
 
     return run_batches(counts, upsert, checkpoint_dir, available_now, output_mode="update")
 
@@ -60,7 +61,7 @@ def hourly_word_count_stream(
     sink_dir: str,
     checkpoint_dir: str,
     glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     lateness: str = "7 hours",
     available_now: bool = True,
 ):
