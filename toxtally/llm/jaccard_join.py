@@ -4,10 +4,11 @@ Documents link when their sets of word n-grams are similar enough; groups are
 the connected components.  No link between different sets is missed:
 
 1.  Equal sets are one node from the start.
-2.  Candidates.  Two similar sets differ in at most D elements, so when all
-    hashes are dealt over D + 3 parts, three parts at least agree exactly.
-    Every set is filed under a digest of each part.  Sets that share a digest
-    are connected, and the components are cells: all links lie inside them.
+2.  Candidates.  All hashes have one order, with those that several texts have
+    last.  Two similar sets share one of their first hashes: so
+    few from the front that the rest could not make up the overlap.  Sets that
+    share one are connected, and the components are cells: all links lie
+    inside them.  Shared passages come last in the order and connect nothing.
 3.  Links.  Each cell's sets go through a signature tree, which verifies
     pairs by their true overlap.  Large cells are dealt over tasks; sets that a
     first pass leaves apart meet all others of their cell in a second pass.
@@ -35,6 +36,8 @@ CHUNK = 1 << 22
 HUBS = 16
 # Bits of the filter that keeps sets without candidates from being shuffled: 2 MB.
 FILTER_BITS = 1 << 24
+# Bits of the filter for hashes that several texts have: 16 MB.
+SHARED_BITS = 1 << 27
 
 
 def _sets(batch: pa.RecordBatch, text: str, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,51 +62,44 @@ def _sums(x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def _classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Largest set size of each size class, and its number of parts (0: similar means equal)."""
-    tops = [8]
-    while tops[-1] < 1 << 40:
-        tops.append(tops[-1] * 4 // 3)
-    top = np.array(tops, np.int64)
-    differ = 2 * top * (100 - percent) // (100 + percent)
-    return top, np.where(differ > 0, differ + 3, 0)
-
-
-def _part_digests(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set, digest) of each part, for the size classes of all sets that could be similar and no smaller."""
-    top, parts = _classes(percent)
-    own = np.searchsorted(top, sizes)
-    upper = np.searchsorted(top, 100 * sizes // percent)
-    owner, mixed = np.repeat(np.arange(len(sizes)), sizes), arrays.mix(values)
-    sets, digests = [], []
-    for step in range(int((upper - own).max(initial=0)) + 1):
-        size_class = own + step
-        count = np.where((size_class <= upper) & (sizes > 0), parts[size_class], 0)
-        first = np.cumsum(count) - count
-        here = count[owner] > 0
-        spread = (values[here] >> np.uint64(32)) * count[owner[here]].astype(np.uint64) >> np.uint64(32)
-        at = first[owner[here]] + spread.astype(np.int64)
-        total = np.zeros(int(count.sum()), np.uint64)
-        np.add.at(total, at, mixed[here])
-        filled = np.bincount(at, minlength=len(total)) > 0
-        of = np.repeat(np.arange(len(sizes)), count)
-        nth = np.arange(len(total)) - first[of]
-        # If only empty parts agree, both sets have three of them or more: then those count too.
-        empty = np.bincount(of[~filled], minlength=len(sizes))
-        keep = filled | (empty[of] >= 3)
-        place = arrays.mix((size_class[of] << 32 | nth).astype(np.uint64) + np.uint64(1))
-        sets.append(of[keep])
-        digests.append(arrays.mix(total + place)[keep])
-    return np.concatenate(sets), np.concatenate(digests)
+def _front_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Size of each set less the overlap that a similar one has, plus one."""
+    return sizes + (-percent * sizes) // 100 + 1
+
+
+def _first_hashes(
+    values: np.ndarray, sizes: np.ndarray, percent: int, shared: HashFilter
+) -> tuple[np.ndarray, np.ndarray]:
+    """(set, hash) of the front of each set, which any similar set shares a hash of with its own front."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(owner << 1 | shared.may_have(values), kind="stable")
+    nth = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    chosen = nth < _front_sizes(sizes, percent)[owner]
+    return owner[chosen], values[order[chosen]]
+
+
+def _shared_hashes(documents: DataFrame, text: str, n: int, percent: int) -> HashFilter:
+    """Hashes that several texts have among the smallest of their set: twice as many as a front needs."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, text):
+            values, sizes = _sets(batch, text, n)
+            nth = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            smallest = values[nth < np.repeat(2 * _front_sizes(sizes, percent), sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(arrays.signed(smallest))], ["hash"])
+
+    hashes = documents.select(text).mapInArrow(read, "hash bigint")
+    return HashFilter(hashes.groupBy("hash").count().where("count > 1"), "hash", SHARED_BITS)
 
 
 def _describe(documents: DataFrame, text: str, n: int, percent: int, kept: list[str]) -> DataFrame:
+    shared = _shared_hashes(documents, text, n, percent)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in arrays.slices(batches, text):
             values, sizes = _sets(batch, text, n)
-            owner, digests = _part_digests(values, sizes, percent)
-            order = np.argsort(owner, kind="stable")
+            owner, front = _first_hashes(values, sizes, percent, shared)
             keys = np.arange(row, row + len(batch))
             row += len(batch)
             yield pa.RecordBatch.from_arrays(
@@ -112,14 +108,14 @@ def _describe(documents: DataFrame, text: str, n: int, percent: int, kept: list[
                     pa.array(keys),
                     pa.array(sizes),
                     *(pa.array(arrays.signed(s)) for s in _identity(values, sizes)),
-                    arrays.list_array(np.bincount(owner, minlength=len(batch)), arrays.signed(digests[order])),
+                    arrays.list_array(np.bincount(owner, minlength=len(batch)), arrays.signed(front)),
                 ],
-                [*kept, "row_key", "n_shingles", "set_a", "set_b", "parts"],
+                [*kept, "row_key", "n_shingles", "set_a", "set_b", "front"],
             )
 
     types = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
     return documents.select(*kept, text).mapInArrow(
-        read, f"{types}row_key bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>"
+        read, f"{types}row_key bigint, n_shingles bigint, set_a bigint, set_b bigint, front array<bigint>"
     )
 
 
@@ -181,7 +177,7 @@ def near_duplicate_groups(
     their own id.  Rows without an id count in a group but do not name it.
     The text is not returned; columns named like the new ones are replaced.
     """
-    new = ("row_key", "n_shingles", "set_a", "set_b", "parts", "component_id")
+    new = ("row_key", "n_shingles", "set_a", "set_b", "front", "component_id")
     kept = [c for c in documents.columns if c != text and c not in new]
     rows = saved(_describe(documents, text, words, percent, kept), "shingles")
     same = ["set_a", "set_b"]
@@ -191,15 +187,15 @@ def near_duplicate_groups(
         .agg(F.min("row_key").alias("node"), F.min(id_column).alias("least"), F.first("n_shingles").alias("size")),
         "shingle-sets",
     )
-    parts = (
-        rows.select(F.col("row_key").alias("node"), "parts")
+    fronts = (
+        rows.select(F.col("row_key").alias("node"), "front")
         .join(nodes.select("node"), "node", "left_semi")
-        .select("node", F.explode("parts").alias("part"))
+        .select("node", F.explode("front").alias("hash"))
     )
     shared = saved(
-        parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last"), "parts"
+        fronts.groupBy("hash").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last"), "front"
     )
-    cells = components(parts.join(shared, "part").select("a", F.col("node").alias("b")))
+    cells = components(fronts.join(shared, "hash").select("a", F.col("node").alias("b")))
     members = saved(cells.withColumnRenamed("component", "cell").join(nodes, "node"), "cells")
     links = _links_in_cells(documents.select(text), members, text, words, percent)
 
@@ -207,7 +203,7 @@ def near_duplicate_groups(
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     by_set = saved(named.join(names, "component").select(*same, "component_id"), "groups")
-    out = rows.drop("parts").join(by_set, same, "left")
+    out = rows.drop("front").join(by_set, same, "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(id_column))
     return out.select(*kept, "n_shingles", own.alias("component_id"))
 
