@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import chem_fixture as fx
 from tests.conftest import as_rows, duck_for
+from toxtally.functions.cas import has_cas_shape
 from toxtally.functions import cas
 from toxtally.operators import audit
 from toxtally.plans.elt import RawTables
@@ -81,3 +82,8 @@ def test_name_conflicts_on_hand_made_rows(spark):
     raw = fx.raw_tables(spark, registry=registry)
     got = [tuple(r) for r in audit.chemical_name_conflicts(raw.registry).collect()]
     assert got == [("2-2", 2, ["beta salt", "beta salt hydrate"])]
+
+
+def test_registry_number_with_a_line_break_is_not_one(spark):
+    keys = spark.createDataFrame([("50-00-0",), ("50-00-0\n",)], "key string")
+    assert [r[0] for r in keys.select(has_cas_shape(F.col("key"))).collect()] == [True, False]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.conftest import as_rows
+from toxtally.plans import message_jobs as mj
 from toxtally.operators import tokens as tok
 from toxtally.sources import count_store
 from toxtally.streaming import messages as msg
@@ -235,3 +236,23 @@ def test_each_batch_upserts_the_running_counts_it_changed(spark, scratch):
     per_batch = sorted((r.batch_id, r.word, r["count"]) for r in updates.collect())
     assert per_batch == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1), (1, "u", 1)]
     assert counts_of(count_store.read_store(spark, store)) == {"a": 2, "b": 2, "c": 1, "u": 1}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    whole = spark.read.parquet(f"{sf0001}/messages.parquet")
+    whole.repartition(3).write.parquet(f"{scratch}/feed/messages.parquet")
+    for job in (mj.message_intake_job, mj.dedup_message_stream_job, mj.message_quarantine_job):
+        from_file, from_folder = job(spark, sf0001), job(spark, f"{scratch}/feed")
+        assert from_file.count() == from_folder.count() > 0
+
+
+def test_store_reopened_with_a_new_checkpoint_adds_to_its_counts(spark, scratch):
+    store = f"{scratch}/store"
+    count_store.create_store(spark, store)
+    changed = lambda **counts: spark.createDataFrame(list(counts.items()), "word string, count bigint")
+    first, second = (count_store.writer_id(spark, f"{scratch}/{c}") for c in ("one", "two"))
+    assert count_store.writer_id(spark, f"{scratch}/one") == first != second
+    count_store.upsert_counts(spark, store, changed(a=1), 0, first)
+    count_store.upsert_counts(spark, store, changed(a=2, b=1), 1, first)
+    count_store.upsert_counts(spark, store, changed(a=1), 0, second)
+    assert {r["word"]: r["count"] for r in count_store.read_store(spark, store).collect()} == {"a": 3, "b": 1}
