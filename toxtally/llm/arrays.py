@@ -72,6 +72,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE) -
             at = to
 
 
+def id_slices(batch: pa.RecordBatch, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``limit`` entries of its list column ``ids``, whole rows only."""
+    ends = batch.column("ids").offsets.to_numpy()[1:]
+    at = 0
+    while at < len(batch):
+        base = ends[at - 1] if at else ends[0] - len(batch.column("ids")[0])
+        to = max(at + 1, int(np.searchsorted(ends, base + limit, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and where each text starts; null counts as empty."""
     column = pc.fill_null(column, "") if column.null_count else column

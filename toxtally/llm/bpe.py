@@ -232,7 +232,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _id_slices(batch):
+            for part in arrays.id_slices(batch):
                 ids = part.column("ids")
                 names = codec(definition).tokens.take(ids.flatten())
                 offsets = pc.subtract(ids.offsets, ids.offsets[0])
@@ -242,16 +242,6 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select(*kept).mapInArrow(read, f"{types}decoded string")
 
 
-def _id_slices(batch: pa.RecordBatch, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    ends = batch.column("ids").offsets.to_numpy()[1:]
-    at = 0
-    while at < len(batch):
-        base = ends[at - 1] if at else ends[0] - len(batch.column("ids")[0])
-        to = max(at + 1, int(np.searchsorted(ends, base + limit, "right")))
-        yield batch.slice(at, to - at)
-        at = to
-
-
 @F.pandas_udf(StringType())
 def ids_sha256(ids: pd.Series) -> pd.Series:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers."""

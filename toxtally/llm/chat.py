@@ -25,6 +25,11 @@ from toxtally.llm import arrays
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 
+# Bytes of text encoded, and tokens decoded, in one call: the tokenizer keeps
+# over a hundred bytes for each token until the call ends.
+ENCODED_AT_ONCE = 1 << 19
+DECODED_AT_ONCE = 1 << 18
+
 _ESCAPABLE = re.compile(r"<\|(\\*)(?=(?:im_start|im_end|endoftext)\|>)")
 _ESCAPED = re.compile(r"<\|\\(\\*)(?=(?:im_start|im_end|endoftext)\|>)")
 
@@ -61,9 +66,9 @@ def format_turns(conversations: DataFrame, tokenizer_file: str, text: str = "tex
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         start = tokenizer.get_vocab_size()
-        encode = lambda texts: [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         line_break = encode(["\n"])[0]
-        for batch in arrays.slices(batches, text):
+        for batch in arrays.slices(batches, text, ENCODED_AT_ONCE):
             roles = [r or "" for r in batch.column(role).to_pylist()]
             heads = encode([r.replace("\\", "\\\\").replace("\n", "\\n") + "\n" for r in roles])
             bodies = encode([escape(t or "") for t in batch.column(text).to_pylist()])
@@ -106,7 +111,7 @@ def read_turns(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = _tokenizer(definition)
         start = tokenizer.get_vocab_size()
         decode = lambda many: tokenizer.decode_batch(many, skip_special_tokens=False)
-        for batch in batches:
+        for batch in (part for whole in batches for part in arrays.id_slices(whole, DECODED_AT_ONCE)):
             inner, after, trained = [], [], []
             for ids, loss in zip(batch.column("ids"), batch.column("loss")):
                 ids, loss = ids.values.to_numpy(), loss.values.to_numpy()
