@@ -72,7 +72,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE) -
             at = to
 
 
-def id_slices(batch: pa.RecordBatch, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def id_slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``limit`` entries of its list column ``ids``, whole rows only."""
     ends = batch.column("ids").offsets.to_numpy()[1:]
     at = 0

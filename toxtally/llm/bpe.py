@@ -37,11 +37,24 @@ LONG = 4096
 # Characters of a piece.
 PIECE = 2048
 # Distinct strings whose tokens a task remembers between batches.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+# Bytes of text encoded, and tokens decoded, in one go; bounds a task's temporary arrays.
+ENCODED_AT_ONCE = 1 << 20
+DECODED_AT_ONCE = 1 << 18
 
 _NO_SPACE_RUN = r"[^ \t\n\x0B\f\r]{%d}"
 
 
+@lru_cache(maxsize=2)
+def token_names(definition: str) -> pa.StringArray:
+    """The name of each token id; all that decoding needs."""
+    parts = json.loads(definition)
+    vocabulary = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+    names = np.full(max(vocabulary.values()) + 1, "", object)
+    names[list(vocabulary.values())] = list(vocabulary)
+    return pa.array(names, pa.string())
+
+
 class Codec:
     """A tokenizer definition with end-of-word marks, and its pieces."""
 
@@ -54,11 +67,7 @@ class Codec:
         parts["model"]["end_of_word_suffix"] = None
         self.inner = Tokenizer.from_str(json.dumps(parts))  # for text that goes on after its end
         self.merges = merges.WordMerges(parts["model"]["vocab"], parts["model"]["merges"], self.suffix)
-        vocabulary = self.whole.get_vocab(with_added_tokens=True)
-        names = np.full(max(vocabulary.values()) + 1, "", object)
-        names[list(vocabulary.values())] = list(vocabulary)
-        self.tokens = pa.array(names, pa.string())
-        self.names = names
+        self.names = np.array(token_names(definition).to_pylist(), object)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)")
         self.special_ids = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self._forget()
@@ -166,7 +175,7 @@ def encode(documents: DataFrame, tokenizer_file: str, text: str = "text") -> Dat
     types = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, text):
+        for batch in arrays.slices(batches, text, ENCODED_AT_ONCE):
             ids = codec(definition).encode_texts(pc.fill_null(batch.column(text), ""))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), ids], [*kept, "ids"])
 
@@ -232,9 +241,9 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.id_slices(batch):
+            for part in arrays.id_slices(batch, DECODED_AT_ONCE):
                 ids = part.column("ids")
-                names = codec(definition).tokens.take(ids.flatten())
+                names = token_names(definition).take(ids.flatten())
                 offsets = pc.subtract(ids.offsets, ids.offsets[0])
                 texts = pc.binary_join(pa.ListArray.from_arrays(offsets, names), " ")
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
