@@ -27,7 +27,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 from toxtally.llm import arrays, merges
@@ -233,6 +232,16 @@ def _encode_long(documents: DataFrame, definition: str, text: str, kept: list[st
     return whole.select(*(F.col("row")[c].alias(c) for c in kept), joined("parts").alias("ids"))
 
 
+def _decoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
+    """Parts of the batches with the text of each row's ids."""
+    for batch in batches:
+        for part in arrays.id_slices(batch, DECODED_AT_ONCE):
+            ids = part.column("ids")
+            names = token_names(definition).take(ids.flatten())
+            offsets = pc.subtract(ids.offsets, ids.offsets[0])
+            yield part, pc.binary_join(pa.ListArray.from_arrays(offsets, names), " ")
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``: the tokens of ``ids`` joined by spaces, as a tokenizer without a decoder does."""
     definition = _definition(tokenizer_file)
@@ -240,18 +249,34 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     types = "".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}, " for c in kept)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.id_slices(batch, DECODED_AT_ONCE):
-                ids = part.column("ids")
-                names = token_names(definition).take(ids.flatten())
-                offsets = pc.subtract(ids.offsets, ids.offsets[0])
-                texts = pc.binary_join(pa.ListArray.from_arrays(offsets, names), " ")
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
+        for part, texts in _decoded(batches, definition):
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     return encoded.select(*kept).mapInArrow(read, f"{types}decoded string")
 
 
-@F.pandas_udf(StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
+def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Replace ``ids`` by their number and by SHA-256 digests of the ids and of the decoded text.
+
+    Ids are hashed as little-endian unsigned 32-bit integers.  The decoded
+    texts never leave the task that makes them.
+    """
+    definition = _definition(tokenizer_file)
+    new = ("n_tokens", "ids_sha256", "decoded_sha256")
+    kept = [c for c in encoded.columns if c not in ("ids", *new)]
+    types = "".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}, " for c in kept)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _decoded(batches, definition):
+            ids = part.column("ids")
+            ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            flat = ids.flatten().to_numpy().astype("<u4")
+            hashes = [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
+            said = [hashlib.sha256(t.as_buffer()).hexdigest() for t in texts]
+            counts = pa.array(np.diff(ends), pa.int64())
+            columns = [*(part.column(c) for c in kept), counts, pa.array(hashes, pa.string()), pa.array(said, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *new])
+
+    return encoded.select(*kept, "ids").mapInArrow(
+        read, f"{types}n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    )

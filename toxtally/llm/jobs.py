@@ -105,13 +105,7 @@ def token_digests_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encode each document, decode it again and digest both."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(documents, path), path)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        bpe.ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.digests(bpe.encode(documents, path), path)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
