@@ -147,3 +147,26 @@ def test_profile_from_delimited_source_files(spark, scratch):
         for r in raw.profile().collect()
     }
     assert got == fx.EXPECTED_PROFILE
+
+
+def test_readers_keep_the_published_version_until_the_next_is_whole(spark, scratch, monkeypatch):
+    raw = fx.raw_tables(spark)
+    with pytest.raises(serving.IncompleteTableError):
+        elt.published_dir(spark, scratch)
+    summary = as_rows(elt.publish_serving_tables(spark, raw, scratch).collect())
+    assert {r[0] for r in summary} == set(elt.SQL_VIEW_NAMES.values())
+    first = elt.published_dir(spark, scratch)
+
+    with monkeypatch.context() as patch:
+
+        def stop(*_):
+            raise RuntimeError("stopped between the two build jobs")
+
+        patch.setattr(elt, "product_summary_elt", stop)
+        with pytest.raises(RuntimeError):
+            elt.publish_serving_tables(spark, raw, scratch)
+    assert elt.published_dir(spark, scratch) == first
+    assert len(elt.sample_reports(spark, first)) == 8
+
+    assert as_rows(elt.publish_serving_tables(spark, raw, scratch).collect()) == summary
+    assert elt.published_dir(spark, scratch) != first

@@ -168,6 +168,11 @@ def sample_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return elt.sample_reports_table(elt.sample_reports(spark, serving_dir))
 
 
+def publish_serving_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish all serving tables as one version; returns its summary."""
+    return elt.publish_serving_tables(spark, _raw(spark, data_dir), serving.new_work_dir(spark, "published"))
+
+
 # Reports and searches ---------------------------------------------------------
 
 

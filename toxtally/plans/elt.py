@@ -16,6 +16,9 @@ same tables from the same inputs.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,3 +262,37 @@ def read_chemicals_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def publish_serving_tables(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
+    """Build all serving tables as one new version under ``root`` and publish it.
+
+    The version's summary (one row per table: name, rows, summed toxicity) is
+    written last, and its commit publishes the version: until then readers keep
+    the earlier one, also when a build stops half way.  Earlier versions stay
+    on disk for readers that still use them.  Returns the summary.
+    """
+    version = f"{root.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    build_serving_tables(spark, raw, version)
+    toxicity = {
+        serving.CHEMICALS: "ToxicityScore",
+        serving.CATEGORIES: "sumToxicity",
+        serving.PRODUCT_SUMMARY: "sumToxicity",
+    }
+    summary = None
+    for name, table in read_serving_tables(spark, version).items():
+        total = F.coalesce(F.sum(toxicity[name]), F.lit(0)) if name in toxicity else F.lit(None)
+        row = table.agg(F.count("*").alias("num_rows"), total.cast("bigint").alias("sum_toxicity")).select(
+            F.lit(SQL_VIEW_NAMES[name]).alias("table_name"), "num_rows", "sum_toxicity"
+        )
+        summary = row if summary is None else summary.unionByName(row)
+    serving.write_table(summary, f"{version}/{serving.PUBLISHED}")
+    return serving.read_table(spark, f"{version}/{serving.PUBLISHED}")
+
+
+def published_dir(spark: SparkSession, root: str) -> str:
+    """The serving folder of the latest published version, for reports, searches and ad-hoc SQL."""
+    for version in sorted(serving.subfolders(spark, root), reverse=True):
+        if serving.is_committed(spark, f"{version}/{serving.PUBLISHED}"):
+            return version
+    raise serving.IncompleteTableError(f"no published version under {root}")

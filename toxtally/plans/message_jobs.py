@@ -145,6 +145,14 @@ def message_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_message_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the times of all deliveries aside, then report per hour how many came too late."""
+    work = serving.new_work_dir(spark, "late")
+    times = _stream(spark, data_dir).select("created_at", "received_at")
+    msg.run_to_parquet(times, f"{work}/out", f"{work}/checkpoint")
+    return msg.late_message_report(spark.read.schema("created_at timestamp, received_at timestamp").parquet(f"{work}/out"))
+
+
 def _stream_into_store(spark: SparkSession, data_dir: str, initial: DataFrame | None) -> DataFrame:
     work = serving.new_work_dir(spark, "wordcount")
     store = f"{work}/store"

@@ -18,6 +18,8 @@ CHEMICAL_CATEGORIES = "chemical_categories"
 PRODUCTS = "products"
 CATEGORIES = "categories"
 PRODUCT_SUMMARY = "productsummary"
+# Summary of a version of the serving tables; a version that has it is published.
+PUBLISHED = "published"
 SERVING_TABLES = (CHEMICALS, CHEMICAL_CATEGORIES, PRODUCTS, CATEGORIES, PRODUCT_SUMMARY)
 
 
@@ -58,6 +60,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right under ``path``; none when it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [entry.getPath().toString() for entry in fs.listStatus(hpath) if entry.isDirectory()]
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
     """Replace the table at ``path`` with ``df`` in one committed Spark job."""
     df.write.mode("overwrite").format(fmt).options(**options).save(path)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -245,3 +245,56 @@ def run_quarantine(
     return read_batches(spark, quarantine_dir, "msg_id bigint, received_at timestamp, reason string").select(
         "msg_id", "received_at", "reason"
     )
+
+
+# Per hour of writing time: deliveries, when the watermark (one hour behind)
+# closed the hour, and how many deliveries came later.
+LATE_MESSAGES_SQL = """
+WITH hours AS (SELECT DISTINCT date_trunc('hour', created_at) AS h FROM messages),
+closed AS (
+    SELECT h, min(received_at) AS closed_at
+    FROM hours LEFT JOIN messages ON created_at >= h + INTERVAL 2 HOUR GROUP BY h
+)
+SELECT h AS window_start, count(*) AS num_deliveries,
+       count(*) FILTER (WHERE received_at > closed_at) AS num_late, closed_at
+FROM messages JOIN closed ON date_trunc('hour', created_at) = h
+GROUP BY h, closed_at
+"""
+
+
+def _hour(seconds: Column) -> Column:
+    """The start of the UTC hour that a time in epoch seconds falls in."""
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def late_message_report(deliveries: DataFrame, delay_seconds: int = 3600) -> DataFrame:
+    """Per hour of writing time, the deliveries that came after the watermark closed it.
+
+    The watermark trails the latest writing time received by ``delay_seconds``.
+    An hour closes with the first arrival written late enough, so closing times
+    are a running minimum over one row per hour of the feed; the deliveries
+    themselves are only counted.
+    """
+    written = F.unix_seconds("created_at")
+    times = deliveries.select("received_at", _hour(written).alias("window_start"), written.alias("written"))
+    hours = times.select("window_start", F.lit(None).cast("timestamp").alias("first_arrival"))
+    # An arrival closes every hour before the hour that the watermark has then reached.
+    closing = times.select(_hour(F.col("written") - delay_seconds).alias("window_start"), F.col("received_at"))
+    firsts = hours.unionByName(closing.withColumnRenamed("received_at", "first_arrival"))
+    later = Window.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    closed = (
+        firsts.groupBy("window_start")
+        .agg(F.min("first_arrival").alias("first_arrival"))
+        .select("window_start", F.min("first_arrival").over(later).alias("closed_at"))
+    )
+    # Equal arrival times are counted together before the join, which keeps a busy hour small.
+    counts = times.groupBy("window_start", "received_at").agg(F.count("*").alias("n"))
+    return (
+        counts.join(closed, "window_start")
+        .groupBy("window_start")
+        .agg(
+            F.sum("n").alias("num_deliveries"),
+            F.sum(F.when(F.col("received_at") > F.col("closed_at"), F.col("n")).otherwise(0)).alias("num_late"),
+            F.first("closed_at").alias("closed_at"),
+        )
+    )
