@@ -7,7 +7,9 @@ Texts are cut into segments such that all places of one 400-byte string reach
 the same shard: each such string is filed under the smallest hash of its 64-byte
 grams, and a segment holds neighbouring strings filed alike.  A hash that one
 place of the corpus has leads to no repeated string.  Of equal segments one is
-sorted.  Each shard sorts the suffixes of its segments on disk by induced
+sorted.  A hash whose segments are more than a shard holds (a common passage in
+ever new surroundings) has them filed anew, by grams twice as long; once these
+are whole strings, equal segments are all that is left to find.  Each shard sorts the suffixes of its segments on disk by induced
 sorting; a string is repeated when its suffix shares 400 bytes with a
 neighbour in that order.
 """
@@ -29,7 +31,7 @@ from toxtally.llm.tables import saved
 
 LENGTH = 400
 GRAM = 64
-# Segment text that one task sorts, in bytes; the hot segments of one hash may exceed it.
+# Segment text that one task sorts on average, and the most that one hash may bring to it, in bytes.
 SHARD_BYTES = 1 << 21
 # Bits of the filters that keep most other texts from being shuffled: 2 MB (a prime, as row keys end alike).
 FILTER_BITS = 16_777_213
@@ -38,12 +40,11 @@ _ALL_BYTES = arrays.mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _SEGMENT = "at bigint, n bigint, anchor bigint, content bigint, twice boolean"
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, at, n, anchor, content, twice): runs of ``n`` string starts filed under one hash.
+def _segments(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, at, n, anchor, content, twice): runs of ``n`` string starts filed under one hash of ``gram`` bytes.
 
     ``twice`` tells that the gram with that hash stands there more than once.
     """
-    gram = min(GRAM, length)
     width = length - gram + 1
     n_starts = np.maximum(np.diff(offsets) - length + 1, 0)
     for lo in range(0, len(data), arrays.BLOCK):
@@ -76,12 +77,12 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
         yield text[first], starts[first] - offsets[text[first]], last - first, smallest[first], arrays.mix(content), twice
 
 
-def _find_segments(rows: DataFrame, text: str, length: int) -> DataFrame:
+def _find_segments(rows: DataFrame, text: str, length: int, gram: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, text):
             data, offsets = arrays.utf8(batch.column(text))
             keys = batch.column("row_key").to_numpy()
-            for owner, at, n, anchor, content, twice in _segments(data, offsets, length):
+            for owner, at, n, anchor, content, twice in _segments(data, offsets, length, gram):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in (keys[owner], at, n, arrays.signed(anchor), arrays.signed(content), twice)],
                     ["row_key", "at", "n", "anchor", "content", "twice"],
@@ -158,42 +159,47 @@ def _sort_shards(segments: DataFrame, n_shards: int, length: int) -> DataFrame:
     )
 
 
-def remove_repeated_text(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Remove repeated strings from every document.
-
-    The text becomes ``kept_bytes`` (UTF-8; a cut can fall inside a character),
-    with ``n_bytes`` of the input, ``n_removed`` and ``n_spans``, the number of
-    separate stretches removed.  Strings are judged on the input; a repeat may
-    overlap itself or be in the same document.  A null text counts as empty.
-    Every row is returned, repeated rows too (they repeat each other, so long
-    ones lose all text); columns named like the new ones are replaced.
-    """
-    new = ("row_key", "segments", "spans", "n_bytes", "n_removed", "n_spans", "kept_bytes")
-    kept = [c for c in documents.columns if c != text and c not in new]
-    rows = saved(documents.select(*kept, text).withColumn("row_key", F.monotonically_increasing_id()), "texts")
-    segments = saved(_find_segments(rows, text, length), "segments")
+def _repeated_spans(rows: DataFrame, text: str, length: int, gram: int) -> DataFrame:
+    """(row_key, spans): for each text with repeated strings, the stretches (lo, hi) that they cover."""
+    segments = saved(_find_segments(rows, text, length, gram), "segments")
     same = ["anchor", "content", "n"]
     distinct = saved(
         segments.groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "at")).alias("one"), F.max("twice").alias("twice")),
         "distinct-segments",
     )
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("contents"), F.max("twice").alias("any_twice"))
+    anchors = distinct.groupBy("anchor").agg(
+        F.count("*").alias("contents"),
+        F.max("twice").alias("any_twice"),
+        (F.sum(F.col("n") + length) > SHARD_BYTES).alias("crowded"),
+    )
     chosen = saved(
         distinct.join(anchors.where("contents > 1 OR any_twice"), "anchor")
-        .groupBy("one.row_key")
+        .groupBy("one.row_key", "crowded")
         .agg(F.collect_list(F.struct("one.at", "n", "anchor", "content")).alias("segments")),
         "chosen-segments",
     )
-    volume = chosen.select(F.explode("segments").alias("s")).agg(F.sum(F.col("s.n") + length)).first()[0] or 0
-    wanted = HashFilter(chosen, "row_key", FILTER_BITS).may_have_column("row_key")
-    texts = _cut(rows.select("row_key", text).where(wanted).join(chosen, "row_key").drop("row_key"), text, length)
-    found = _sort_shards(texts, volume // SHARD_BYTES + 1, length).where(F.size("starts") > 0)
-    whole = distinct.where("copies > 1").select(
+    volume = dict(
+        chosen.select("crowded", F.explode("segments").alias("s")).groupBy("crowded").agg(F.sum(F.col("s.n") + length)).collect()
+    )
+
+    def texts(crowded: bool) -> DataFrame:
+        own = chosen.where(F.col("crowded") == crowded).drop("crowded")
+        wanted = HashFilter(own, "row_key", FILTER_BITS).may_have_column("row_key")
+        return _cut(rows.select("row_key", text).where(wanted).join(own, "row_key").drop("row_key"), text, length)
+
+    marked = distinct.where("copies > 1").select(
         *same, F.array(F.struct(F.lit(0).cast("bigint").alias("first"), (F.col("n") - 1).alias("last"))).alias("starts")
     )
-    marked = saved(found.unionByName(whole), "repeated-segments")
-    spans = saved(
-        segments.join(marked, same)
+    if False in volume:
+        found = _sort_shards(texts(False), volume[False] // SHARD_BYTES + 1, length)
+        marked = marked.unionByName(found.where(F.size("starts") > 0))
+    if True in volume:
+        crowded = saved(texts(True).withColumn("row_key", F.monotonically_increasing_id()), "crowded-segments")
+        inner = _repeated_spans(crowded, "bytes", length, min(2 * gram, length))
+        starts = F.transform("spans", lambda s: F.struct(s["lo"].alias("first"), (s["hi"] - length).alias("last")))
+        marked = marked.unionByName(crowded.drop("bytes").join(inner, "row_key").select(*same, starts.alias("starts")))
+    return saved(
+        segments.join(saved(marked, "repeated-segments"), same)
         .select("row_key", "at", F.explode("starts").alias("s"))
         .groupBy("row_key")
         .agg(
@@ -206,6 +212,22 @@ def remove_repeated_text(documents: DataFrame, text: str = "text", length: int =
         "repeated-spans",
     )
 
+
+def remove_repeated_text(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+    """Remove repeated strings from every document.
+
+    The text becomes ``kept_bytes`` (UTF-8; a cut can fall inside a character),
+    with ``n_bytes`` of the input, ``n_removed`` and ``n_spans``, the number of
+    separate stretches removed.  Strings are judged on the input; a repeat may
+    overlap itself or be in the same document.  A null text counts as empty.
+    Every row is returned, repeated rows too (they repeat each other, so long
+    ones lose all text); columns named like the new ones are replaced.
+    """
+    new = ("row_key", "segments", "spans", "n_bytes", "n_removed", "n_spans", "kept_bytes")
+    kept = [c for c in documents.columns if c != text and c not in new]
+    rows = saved(documents.select(*kept, text).withColumn("row_key", F.monotonically_increasing_id()), "texts")
+    spans = _repeated_spans(rows, text, length, min(GRAM, length))
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, text):
             data, offsets = arrays.utf8(batch.column(text))
