@@ -43,10 +43,30 @@ SYLLABLES = {
 }
 FAMILY_ENDINGS = {("latin", "m"): "", ("latin", "f"): "", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова", ("greek", "m"): "ης", ("greek", "f"): "η"}
 
-_WORTH = re.compile(r"[0-9@]|" + "|".join(TITLES))
+# Starts of well-known key formats, which tell the service and stay, each with what follows it.
+KEY_FORMATS = {
+    r"(?:AKIA|ASIA|AIDA|AROA|AGPA|ANPA|ANVA|ABIA|ACCA)": r"[A-Z0-9]{16}",
+    r"gh[opusr]_": r"[A-Za-z0-9]{16,}",
+    r"github_pat_": r"\w{16,}",
+    r"glpat-": r"[\w-]{16,}",
+    r"(?:sk|pk|rk)_(?:live|test)_": r"[A-Za-z0-9]{10,}",
+    r"whsec_": r"[A-Za-z0-9]{16,}",
+    r"sk-": r"(?=[A-Za-z_-]*\d)[\w-]{20,}",
+    r"xox[abeoprs]-": r"[A-Za-z0-9-]{10,}",
+    r"AIza": r"[\w-]{35}",
+    r"hf_": r"[A-Za-z0-9]{16,}",
+    r"npm_": r"[A-Za-z0-9]{16,}",
+    r"SG\.": r"[\w-]{16,}\.[\w-]{16,}",
+    r"eyJ": r"[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}",
+}
+_KEY_START = re.compile("|".join(KEY_FORMATS))
+
+_WORTH = re.compile("|".join(["[0-9@]", *TITLES, *KEY_FORMATS]))
 _MENTION = re.compile(
     r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<secret>(?<![\w])(?=[A-Za-z]*\d)[A-Za-z0-9_]{24,}(?![\w]))"
+    rf"|(?P<secret>(?<!\w)(?=[\w.-]{{15}})(?:{'|'.join(start + rest for start, rest in KEY_FORMATS.items())}"
+    # Other long strings: a digit after letters only, or in a part that is too long for a word of a variable's name.
+    r"|(?=[A-Za-z0-9_]{24})(?=[A-Za-z]*\d|\w*?_(?=[A-Za-z]*\d)[A-Za-z0-9]{16})[A-Za-z0-9_]{24,})(?!\w))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
@@ -107,12 +127,14 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         local = "".join(pick(SYLLABLES["latin"]) for _ in range(3))
         return f"{local}.{pick(range(10, 10000))}@mail{pick(range(10))}.example.org"
     keep = {"phone": max(len(entity) - 10, 0), "iban": 2}.get(kind, 0)  # country code
+    if kind == "secret" and (start := _KEY_START.match(entity)):
+        keep = start.end()
     out = list(entity[:keep])
     for c in entity[keep:]:
         hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", entity)
         letters = "0123456789abcdef" if hexadecimal else "0123456789" if c.isdigit() else "abcdefghijklmnopqrstuvwxyz"
         new = pick(letters)
-        out.append(c if c == "_" else new.upper() if c.isupper() else new)
+        out.append(c if c in "_-." else new.upper() if c.isupper() else new)
     if kind == "card" and entity[-1] == _check_digit(entity[:-1]):
         out[-1] = _check_digit("".join(out[:-1]))
     return "".join(out)
