@@ -1,7 +1,9 @@
 """Replace personal data by surrogates that keep its type and format.
 
 Mentions are found by pattern and reduced to an entity: a kind and a canonical
-form.  Each distinct entity of the corpus gets one surrogate, drawn from a keyed
+form.  The given and family names of a person are entities of their own, so
+that full names, initials and single names agree.  A title announces a name;
+its parts are then found in the rest of the document too.  Each distinct entity of the corpus gets one surrogate, drawn from a keyed
 hash, so that all mentions of it stay linked (also when written differently)
 and nobody without the key can tell what was there.  Digits stay digits and
 keep their separators, card numbers keep a valid check digit, names keep
@@ -41,7 +43,7 @@ SYLLABLES = {
     "cyrillic": "бар вел гор дон жар кал лин мор нев пол рин сел тар фед".split(),
     "greek": "βαρ γελ δον καλ λιν μορ νικ παλ ριν σελ ταρ φιλ".split(),
 }
-FAMILY_ENDINGS = {("latin", "m"): "", ("latin", "f"): "", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова", ("greek", "m"): "ης", ("greek", "f"): "η"}
+FAMILY_ENDINGS = {("latin", "any"): "", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова", ("greek", "m"): "ης", ("greek", "f"): "η"}
 
 # Starts of well-known key formats, which tell the service and stay, each with what follows it.
 KEY_FORMATS = {
@@ -59,6 +61,15 @@ KEY_FORMATS = {
     r"SG\.": r"[\w-]{16,}\.[\w-]{16,}",
     r"eyJ": r"[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}",
 }
+# Letters that may start a name: all but the small ones.
+_CAPITAL = "[^\\W\\d_" + "".join(c for c in map(chr, range(0x2000)) if c.islower()) + "]"
+_WORD = rf"{_CAPITAL}(?:[^\W\d_]|-(?={_CAPITAL})|['’](?={_CAPITAL}[^\W\d_]))+"
+_INITIALS = rf"(?:{_CAPITAL}\. ?|{_CAPITAL} (?={_CAPITAL}))*"
+_PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|ibn|al|el|ter|af|av) )*"
+_NAME = rf"{_INITIALS}{_PARTICLES}{_WORD}(?: {_INITIALS}{_PARTICLES}{_WORD}){{0,4}}"
+_NAME_PART = re.compile(rf"(?<![^\W_])(?:{_WORD}|{_CAPITAL}(?![^\W_]))")
+ALPHABETS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "greek": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"}
+
 _KEY_START = re.compile("|".join(KEY_FORMATS))
 
 _WORTH = re.compile("|".join(["[0-9@]", *TITLES, *KEY_FORMATS]))
@@ -73,7 +84,7 @@ _MENTION = re.compile(
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<number>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    rf"|(?:(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?P<name>[^\W\d_a-zа-яα-ω][^\W\d_]+(?: [^\W\d_a-zа-яα-ω][^\W\d_]+)?))"
+    rf"|(?:(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_NAME}))"
 )
 _DIGIT_KINDS = ("phone", "card", "number")
 
@@ -82,21 +93,89 @@ def _script(text: str) -> str:
     return "cyrillic" if re.search("[а-яА-Я]", text) else "greek" if re.search("[α-ωΑ-Ω]", text) else "latin"
 
 
-def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, canonical form) of each piece of personal data."""
+def _canonical(part: str) -> str:
+    return part.title().replace("’", "'")
+
+
+def _parts(name: str, gender: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, canonical form) of the initials and names in a full name; the last one is the family's."""
+    found, script = list(_NAME_PART.finditer(name)), _script(name)
+    kinds = [f"given-{gender}-{script}"] * (len(found) - 1) + [f"family-{'any' if script == 'latin' else gender}-{script}"]
+    return [
+        (*m.span(), kind if len(m[0]) > 1 else f"initial-{gender}-{script}", _canonical(m[0])) for m, kind in zip(found, kinds)
+    ]
+
+
+def _names(text: str, titled: list[tuple[int, str, str]]) -> Iterator[tuple[int, int, str, str, int]]:
+    """Parts of the names announced by a title, given as (start, name, gender), and of their other mentions."""
+    full = [(start, _parts(name, gender)) for start, name, gender in titled]
+    kinds, taken = {}, set()
+    for _, parts in sorted(full, key=lambda x: -len(x[1])):  # a single name may be the given name of a full one
+        for _, _, kind, part in parts:
+            kinds.setdefault(part, kind)
+    given = {}  # by initial and family name
+    for _, parts in full:
+        for _, _, kind, part in parts:
+            if kind.startswith("given"):
+                given.setdefault((part[0], parts[-1][3]), (kind, part))
+    for start, parts in full:
+        for lo, hi, kind, part in parts:
+            if kind.startswith("initial"):
+                kind, part = given.get((part, parts[-1][3]), (kind, part))
+            elif len(parts) == 1:
+                kind = kinds[part]
+            taken.add(start + lo)
+            yield start + lo, start + hi, kind, part, start
+    families = {parts[-1][3] for _, parts in full}
+    common = {w for w in re.findall(r"[^\W\d_]+", text) if w.islower()}
+    words = list(_NAME_PART.finditer(text))
+    mention, following = -1, None  # from the last word to the first, as the family name tells what stands before it
+    for i in range(len(words) - 1, -1, -1):
+        m, part = words[i], _canonical(words[i][0])
+        near = following is not None and re.fullmatch(rf"\.? ?{_PARTICLES}", text[m.end() : following[0]])
+        if m.start() in taken:
+            following = None
+            continue
+        if len(part) == 1:
+            known = near and (given.get((part, following[1])) or (f"initial-{kinds[following[1]].split('-', 1)[1]}", part))
+        else:  # a given name that is also a common word counts only before a family name
+            known = part in kinds and (part in families or near or part.lower() not in common) and (kinds[part], part)
+        if not known:
+            following = None
+            continue
+        mention = mention if near else m.end()
+        family = following[1] if near else part
+        following = (m.start(), family)
+        yield *m.span(), *known, -mention
+
+
+def mentions(text: str) -> Iterator[tuple[int, int, str, str, int]]:
+    """(start, end, kind, canonical form, mention) of each piece of personal data, in order.
+
+    The parts of a full name have the same number ``mention``.
+    """
     if not _WORTH.search(text):
         return
+    found, titled = [], []
     for m in _MENTION.finditer(text):
         kind = m.lastgroup
         start, end = m.span(kind)
-        found = m[kind]
+        entity = m[kind]
+        if kind == "name":
+            titled.append((start, entity, TITLES[m["title"]]))
+            continue
         if kind in _DIGIT_KINDS:
-            found = re.sub(r"\D", "", found)
-        elif kind == "name":
-            kind, found = f"name-{TITLES[m['title']]}-{_script(found)}", found.title()
+            entity = re.sub(r"\D", "", entity)
         elif kind in ("email", "iban"):
-            found = found.replace(" ", "").lower() if kind == "email" else found.replace(" ", "")
-        yield start, end, kind, found
+            entity = entity.replace(" ", "").lower() if kind == "email" else entity.replace(" ", "")
+        found.append((start, end, kind, entity, start))
+    if titled:
+        found += _names(text, titled)
+    at = 0
+    for item in sorted(found, key=lambda x: (x[0], -x[1])):
+        if item[0] >= at:  # a name inside an address goes with it
+            at = item[1]
+            yield item
 
 
 def _check_digit(digits: str) -> str:
@@ -114,13 +193,12 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         pool, at = divmod(pool, len(options))
         return options[at]
 
-    if kind.startswith("name"):
+    if kind.startswith("given"):
         _, gender, script = kind.split("-")
-        parts = [pick(GIVEN[script, gender])]
-        if " " in entity or attempt:  # one given name alone may be taken
-            syllables = [pick(SYLLABLES[script]) for _ in range(2 + attempt // 4)]
-            parts.append("".join(syllables).capitalize() + FAMILY_ENDINGS[script, gender])
-        return " ".join(parts)
+        return "-".join(pick(GIVEN[script, gender]) for _ in range(1 + attempt))
+    if kind.startswith("family"):
+        _, gender, script = kind.split("-")
+        return "".join(pick(SYLLABLES[script]) for _ in range(2 + attempt)).capitalize() + FAMILY_ENDINGS[script, gender]
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
     if kind == "email":
@@ -140,11 +218,19 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
     return "".join(out)
 
 
+def _other_initial(key: bytes, kind: str, initial: str) -> str:
+    """Another letter for each initial, no letter for two of them."""
+    letters = sorted(ALPHABETS[kind.split("-")[2]], key=lambda c: hmac.digest(key, f"initial\0{c}".encode(), "sha256"))
+    return letters[(letters.index(initial) + 1) % len(letters)] if initial in letters else letters[0]
+
+
 def _rendered(kind: str, surface: str, surrogate: str) -> str:
     """The surrogate written the way the mention was."""
     if kind in _DIGIT_KINDS or kind == "iban":
         letters = iter(surrogate)
         return "".join(next(letters) if c.isalnum() else c for c in surface)
+    if kind.startswith("given") and len(surface) == 1:
+        return surrogate[0]
     return surrogate.upper() if surface.isupper() and kind != "ip" else surrogate
 
 
@@ -191,7 +277,7 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
         kind = pa.list_(pa.struct([("kind", pa.string()), ("entity", pa.string())]))
         for batch in arrays.slices(batches, text):
             found = [
-                [{"kind": k, "entity": e} for k, e in sorted({m[2:] for m in mentions(t)})] if t else []
+                [{"kind": k, "entity": e} for k, e in sorted({m[2:4] for m in mentions(t)})] if t else []
                 for t in batch.column(text).to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "entities"])
@@ -201,12 +287,15 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
             out, counts = [], []
             for t, known in zip(batch.column(text).to_pylist(), batch.column("surrogates").to_pylist()):
                 new = {(s["kind"], s["entity"]): s["surrogate"] for s in known}
-                parts, at, n = [], 0, 0
-                for start, end, kind, entity in mentions(t):
-                    parts += [t[at:start], _rendered(kind, t[start:end], new[kind, entity])]
-                    at, n = end, n + 1
+                parts, at, whole = [], 0, set()
+                for start, end, kind, entity, mention in mentions(t):
+                    initial = kind.startswith("initial")
+                    surrogate = _other_initial(key, kind, entity) if initial else new[kind, entity]
+                    parts += [t[at:start], _rendered(kind, t[start:end], surrogate)]
+                    at = end
+                    whole.add(mention)
                 out.append("".join([*parts, t[at:]]))
-                counts.append(n)
+                counts.append(len(whole))
             columns = [pa.array(out, pa.string()) if c == text else batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], [*kept, "n_replaced"])
 
@@ -215,7 +304,8 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
         found.where(F.size("entities") > 0).withColumn("row_key", F.monotonically_increasing_id()), "personal-data"
     )
     named = private.select("row_key", F.explode("entities").alias("e")).select("row_key", "e.*")
-    assigned = _assign(saved(named.select("kind", "entity").distinct(), "entities"), key)
+    drawn = named.where(~F.col("kind").startswith("initial"))  # an initial gets another letter without a draw
+    assigned = _assign(saved(drawn.select("kind", "entity").distinct(), "entities"), key)
     per_row = named.join(assigned, ["kind", "entity"]).groupBy("row_key").agg(
         F.collect_list(F.struct("kind", "entity", "surrogate")).alias("surrogates")
     )
