@@ -22,11 +22,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Drop documents without a letter: no language can be told for them.
 
     The others get the language that the network finds, in place of ``lang``
-    where that is null.
+    where that is null.  It stays null when there are no labels to learn from.
     """
-    found = language.identify(docs, language.learn(docs.where(~jobs.held_out())))
-    known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    network = language.learn(docs.where(~jobs.held_out()))
+    if network is None:
+        return lettered
+    found = language.identify(lettered, network)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def first_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
