@@ -4,7 +4,8 @@ Every run of three words in a document is looked up among the runs of the
 license templates.  Runs that match a template in order share one offset
 (document position minus template position), so they are counted per offset.
 Neighbouring offsets are merged, which allows for inserted or missing words,
-and a merged span counts when it covers enough of its template.
+and propose a stretch of the document.  There its words are aligned with those
+of the template, and a span counts when few template words are missing.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
 from toxtally.llm.tables import saved
 
 GRAM = 3
-# Offsets this close, in words, belong to one span.
+# Most words that may be put in, or left out beyond those replaced, between two words of a span.
 SHIFT = 4
-# Share of a template's runs that a span must hold.
-COVERAGE = 0.7
+# Share of a template's words that may be changed or missing; one word always may.
+CHANGED = 0.3
 
 # Phrases that name a license when they stand word for word.
 PHRASES = {
@@ -55,9 +56,43 @@ TEMPLATES = {
 }
 
 
+_SPAN = "first_word bigint, last_word bigint, label string, exact boolean, coverage double"
+
+
+def _words(text: str) -> np.ndarray:
+    return arrays.hash_words(*arrays.utf8(pa.array([text])), arrays.ALNUM)[0]
+
+
 def _grams(text: str) -> np.ndarray:
-    words, _ = arrays.hash_words(*arrays.utf8(pa.array([text])), arrays.ALNUM)
-    return arrays.grams(words, GRAM)
+    return arrays.grams(_words(text), GRAM)
+
+
+def aligned_spans(words: list[int], template: list[int]) -> list[tuple[int, int, int]]:
+    """(first, last, n): stretches of ``words`` with ``n`` words of the template in order, nearly all of them."""
+    may_miss = max(1, int(CHANGED * len(template)))
+    places: dict[int, list[int]] = {}
+    for j, word in enumerate(template):
+        places.setdefault(word, []).append(j)
+    best: dict[tuple[int, int], tuple[int, int]] = {}  # by last word and place: words aligned, minus the stretch's length
+    ends = []
+    for i, word in enumerate(words):
+        for j in places.get(word, ()):
+            n, size = 1, -1
+            for back in range(1, min(j, may_miss + 1) + 1):
+                for step in range(max(1, back - SHIFT), back + SHIFT + 1):
+                    before = best.get((i - step, j - back))
+                    if before and (before[0] + 1, before[1] - step) > (n, size):
+                        n, size = before[0] + 1, before[1] - step
+            best[i, j] = n, size
+            if n >= len(template) - may_miss:
+                ends.append((-n, -size, i))
+    spans = []
+    taken = np.zeros(len(words), bool)
+    for n, size, last in sorted(ends):
+        if not taken[last + 1 - size : last + 1].any():
+            taken[last + 1 - size : last + 1] = True
+            spans.append((last + 1 - size, last, -n))
+    return spans
 
 
 def template_table(spark: SparkSession, phrases: dict[str, str], templates: dict[str, str]) -> DataFrame:
@@ -81,7 +116,7 @@ def find_licenses(
     """Add ``n_words`` and ``licenses`` to every document.
 
     ``licenses`` lists the spans found: label, exact (a phrase word for word),
-    first and last word, and the share of the template covered.  A-Z count as
+    first and last word, and the share of the template's words that are there.  A-Z count as
     a-z; null and empty texts have no words and no spans.  Phrases and
     templates need at least three words.  Every row is returned, repeated rows
     too; columns named like the new ones are replaced.
@@ -89,9 +124,11 @@ def find_licenses(
     spark = documents.sparkSession
     table = template_table(spark, phrases, templates)
     known = np.concatenate([_grams(t) for t in (*phrases.values(), *templates.values())])
+    vocabulary = np.unique(np.concatenate([_words(t) for t in templates.values()] or [known[:0]]))
+    coded = {label: (np.searchsorted(vocabulary, _words(t)) + 1).tolist() for label, t in templates.items()}
     maybe = np.zeros(1 << 16, bool)  # drops runs that no template has before they leave the task
     maybe[known & np.uint64(0xFFFF)] = True
-    kept = [c for c in documents.columns if c not in (text, "row_key", "n_words", "licenses", "runs")]
+    kept = [c for c in documents.columns if c not in (text, "row_key", "n_words", "licenses", "runs", "words")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -99,10 +136,16 @@ def find_licenses(
             words, firsts = arrays.hash_words(*arrays.utf8(batch.column(text)), arrays.ALNUM)
             hashes = arrays.grams(words, GRAM)
             at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)] & (arrays.room(firsts)[: len(hashes)] >= GRAM))
+            at = at[np.isin(hashes[at], known)]
             owner = np.searchsorted(firsts, at, "right") - 1
             runs = pa.StructArray.from_arrays(
                 [pa.array(arrays.signed(hashes[at])), pa.array(at - firsts[owner])], ["hash", "at"]
             )
+            codes = [None] * len(batch)  # template words by number, others 0
+            for i in np.unique(owner).tolist() if len(vocabulary) else ():
+                own = words[firsts[i] : firsts[i + 1]]
+                place = np.minimum(np.searchsorted(vocabulary, own), len(vocabulary) - 1)
+                codes[i] = np.where(vocabulary[place] == own, place + 1, 0).astype(np.int32).tobytes()
             keys = np.arange(row, row + len(batch))
             row += len(batch)
             yield pa.RecordBatch.from_arrays(
@@ -111,14 +154,15 @@ def find_licenses(
                     pa.array(keys),
                     pa.array(np.diff(firsts)),
                     arrays.list_array(np.bincount(owner, minlength=len(batch)), runs),
+                    pa.array(codes, pa.binary()),
                 ],
-                [*kept, "row_key", "n_words", "runs"],
+                [*kept, "row_key", "n_words", "runs", "words"],
             )
 
     types = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
     rows = saved(
         documents.select(*kept, text).mapInArrow(
-            read, f"{types}row_key bigint, n_words bigint, runs array<struct<hash:bigint,at:bigint>>"
+            read, f"{types}row_key bigint, n_words bigint, runs array<struct<hash:bigint,at:bigint>>, words binary"
         ),
         "license-runs",
     )
@@ -129,30 +173,39 @@ def find_licenses(
         .groupBy("row_key", "template", "label", "exact", "n_grams", (F.col("at") - F.col("place")).alias("offset"))
         .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
     )
-    in_order = Window.partitionBy("row_key", "template").orderBy("first", "offset")
-    new_span = (
-        F.col("exact")
-        | F.lag("offset").over(in_order).isNull()
-        | (F.abs(F.col("offset") - F.lag("offset").over(in_order)) > SHIFT)
+    phrase = votes.where(F.col("exact") & (F.col("votes") == F.col("n_grams"))).select(
+        "row_key", F.col("first").alias("first_word"), (F.col("last") + GRAM - 1).alias("last_word"), "label", "exact",
+        F.lit(1.0).alias("coverage"),
     )
-    spans = (
-        votes.withColumn("starts", new_span.cast("int"))
-        .withColumn("span", F.sum("starts").over(in_order))
-        .groupBy("row_key", "template", "label", "exact", "n_grams", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), F.max("last").alias("last"))
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
-        .where(F.when(F.col("exact"), F.col("votes") == F.col("n_grams")).otherwise(F.col("coverage") >= COVERAGE))
+
+    @F.udf(f"array<struct<{_SPAN}>>")
+    def verified(words: bytes, diagonals: list) -> list[tuple]:
+        codes, out = np.frombuffer(words, np.int32), []
+        stretches: list[list] = []
+        for label, offset in sorted(diagonals):
+            lo, hi = max(offset - 2 * SHIFT, 0), offset + len(coded[label]) + 2 * SHIFT
+            if stretches and stretches[-1][0] == label and lo <= stretches[-1][2]:
+                stretches[-1][2] = hi
+            else:
+                stretches.append([label, lo, hi])
+        for label, lo, hi in stretches:
+            template = coded[label]
+            for first, last, n in aligned_spans(codes[lo:hi].tolist(), template):
+                out.append((lo + first, lo + last, label, False, n / len(template)))
+        return out
+
+    proposed = votes.where(~F.col("exact")).groupBy("row_key").agg(F.collect_list(F.struct("label", "offset")).alias("diagonals"))
+    notices = (
+        rows.select("row_key", "words").join(proposed, "row_key").select("row_key", F.explode(verified("words", "diagonals")).alias("s"))
     )
-    found = spans.groupBy("row_key").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct("first_word", (F.col("last") + GRAM - 1).alias("last_word"), "label", "exact", "coverage")
-            )
-        ).alias("licenses")
+    found = (
+        phrase.unionByName(notices.select("row_key", "s.*"))
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_list(F.struct("first_word", "last_word", "label", "exact", "coverage"))).alias("licenses"))
     )
     none = F.array().cast(found.schema["licenses"].dataType)
     return (
-        rows.drop("runs")
+        rows.drop("runs", "words")
         .join(found, "row_key", "left")
         .drop("row_key")
         .withColumn("licenses", F.coalesce("licenses", none))
