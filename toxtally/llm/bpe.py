@@ -190,7 +190,8 @@ def _encode_long(documents: DataFrame, definition: str, text: str, kept: list[st
 
     @F.udf(stretches)
     def cut(value: str):
-        return [(i, *x) for i, x in enumerate(codec(definition).cut(value))]
+        pieces = list(codec(definition).cut(value)) or [("", -1, True)]  # a text of white space keeps its row
+        return [(i, *x) for i, x in enumerate(pieces)]
 
     @F.pandas_udf("array<int>")
     def encode_stretch(stretch: pd.Series, word: pd.Series, last: pd.Series) -> pd.Series:
