@@ -38,19 +38,31 @@ def first_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return exact_dedup.drop_duplicates(exact_dedup.with_digest(docs), index).select(*docs.columns)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, as ids may be missing or repeated."""
+    return saved(docs.withColumn("document_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word runs."""
-    groups = jaccard_join.near_duplicate_groups(docs.select("doc_id", "text"), words=5, percent=80)
-    others = saved(groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word runs.
+
+    One without an id stays only if none of its group has one.
+    """
+    rows = _with_key(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_row").alias("place")
+    groups = jaccard_join.near_duplicate_groups(rows.select(place, "text"), id_column="place", words=5, percent=80)
+    row = F.col("place.document_row")
+    others = saved(groups.where(F.col("component_id.document_row") != row).select(row), "near-duplicates")
+    return rows.join(others, "document_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    found = decontaminate.contaminated_words(docs.select("doc_id", "text"), benchmark)
-    hit = saved(found.where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_key(docs)
+    found = decontaminate.contaminated_words(rows.select("document_row", "text"), benchmark)
+    hit = saved(found.where("n_hit > 0").select("document_row"), "contaminated")
+    return rows.join(hit, "document_row", "left_anti").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
