@@ -23,7 +23,9 @@ from toxtally.llm import (
     jaccard_join,
     language,
     licenses,
+    pieces,
     repeated_text,
+    source_divergence,
     surrogates,
     url_rules,
 )
@@ -125,3 +127,15 @@ def surrogates_job(spark: SparkSession, data_dir: str, key: str | None = None) -
     """The documents with personal data replaced; without a key, a new one is drawn."""
     secret = key.encode() if key else secrets.token_bytes(32)
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), secret)
+
+
+def source_divergence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source is from that of the others in its language."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def piece_digests_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document in SentencePiece ids, decode it again and digest both."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.digests(pieces.encode(documents, path), path)
