@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from toxtally.llm import (
     bpe,
     chat,
+    collocations,
     decontaminate,
     exact_dedup,
     jaccard_join,
@@ -139,3 +140,8 @@ def piece_digests_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.digests(pieces.encode(documents, path), path)
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
