@@ -53,10 +53,12 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, gathered, range_phrases
     monkeypatch.setattr(col, "GATHERED", gathered)
     monkeypatch.setattr(col, "RANGE_PHRASES", range_phrases)
     monkeypatch.setattr(col, "LOOKUPS", lookups)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", gathered > 50)
     rows = _rows()
     found = col.collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), top=40)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, found.collect())) == _plain(rows, 10, 40)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_empty_table_and_rare_phrases(spark):

@@ -157,10 +157,10 @@ def _spelled(automata: DataFrame, length: int, bits: int) -> DataFrame:
                 if length == 2:
                     columns.append(pa.array(arrays.signed(_pair_hash(phrases))))
                 else:
-                    columns += [pa.array(_ranges(part, bits).astype(np.int64)) for part in (phrases[:, :2], phrases[:, 1:])]
+                    columns += [pa.array(_ranges(part, bits)) for part in (phrases[:, :2], phrases[:, 1:])]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*symbols, *extra, "a"])
 
-    types = ", ".join(f"{c} bigint" for c in [*symbols, *extra, "a"])
+    types = ", ".join(f"{c} {'int' if c.endswith('range') else 'bigint'}" for c in [*symbols, *extra, "a"])
     return automata.select("automaton").mapInArrow(read, types)
 
 
