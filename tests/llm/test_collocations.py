@@ -84,4 +84,4 @@ def test_automaton_keeps_sums_and_shares_endings(length):
 def test_equal_endings_are_one_state():
     phrases = np.array([[a, b, 7] for a in range(5) for b in range(5)], np.uint64)
     automaton = CountAutomaton.from_sorted(phrases, np.full(25, 3))
-    assert [len(edges) for _, edges in automaton.steps] == [5, 5, 1]
+    assert [len(labels) for _, labels, _ in automaton.steps] == [5, 5, 1]

@@ -22,10 +22,10 @@ from toxtally.llm.filters import HashFilter
 from toxtally.llm.tables import saved
 
 # Bytes of text read at once, and phrases that a task gathers before it passes them on.
-READ_AT_ONCE = 1 << 22
+READ_AT_ONCE = 1 << 21
 GATHERED = 1 << 21
 # Phrases of the text for each range, and look-ups in one automaton by one task.
-RANGE_PHRASES = 1 << 21
+RANGE_PHRASES = 1 << 23
 LOOKUPS = 1 << 20
 # Bits of the filters for frequent words and pairs: 4 and 16 MB.
 WORD_BITS = 1 << 25

@@ -26,8 +26,8 @@ def sorted_counts(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 
 class CountAutomaton:
-    def __init__(self, labels: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]):
-        """``steps`` holds, from the start on, where each state's edges begin and all edges."""
+    def __init__(self, labels: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        """``steps`` holds, from the start on, where each state's edges begin, their labels and where they lead."""
         self.labels, self.steps = labels, steps
 
     @classmethod
@@ -44,7 +44,8 @@ class CountAutomaton:
             ends = (borders * size).tolist()
             out = np.array([register.setdefault(raw[a:b], len(register)) for a, b in zip(ends, ends[1:])], np.int64)
             starts = np.cumsum([0, *(len(state) // size for state in register)])
-            steps.append((starts, np.frombuffer(b"".join(register), _EDGE)))
+            distinct = np.frombuffer(b"".join(register), _EDGE)
+            steps.append((starts, distinct["label"].astype(np.int64), distinct["out"].astype(np.int64)))
             codes = codes[borders[:-1], :depth]
         return cls(labels, steps[::-1])
 
@@ -59,12 +60,12 @@ class CountAutomaton:
     def phrases(self) -> tuple[np.ndarray, np.ndarray]:
         """Every phrase in order, one per row, and its count."""
         state, columns = np.zeros(1, np.int64), []
-        for starts, edges in self.steps:
+        for starts, codes, out in self.steps:
             sizes = starts[state + 1] - starts[state]
             ends = np.cumsum(sizes)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[state] - ends + sizes, sizes)
-            columns = [np.repeat(column, sizes) for column in columns] + [self.labels[edges["label"][at]]]
-            state = edges["out"][at]
+            columns = [np.repeat(column, sizes) for column in columns] + [self.labels[codes[at]]]
+            state = out[at]
         return np.stack(columns, axis=1), state
 
     def counts(self, phrases: np.ndarray) -> np.ndarray:
@@ -72,23 +73,26 @@ class CountAutomaton:
         codes = np.minimum(np.searchsorted(self.labels, phrases), len(self.labels) - 1)
         known = (self.labels[codes] == phrases).all(axis=1)
         state = np.zeros(len(phrases), np.int64)
-        for (starts, edges), code in zip(self.steps, codes.T):
-            keys = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) << 32 | edges["label"]
+        for (starts, edges, out), code in zip(self.steps, codes.T):
+            keys = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) << 32 | edges
             wanted = np.where(known, state, 0) << 32 | code
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             known = known & (keys[at] == wanted)
-            state = edges["out"][at]
+            state = out[at]
         return np.where(known, state, 0)
 
     def to_bytes(self) -> bytes:
+        """All arrays, with numbers as short as they can be."""
         file = io.BytesIO()
-        for array in (self.labels, *(array for step in self.steps for array in step)):
-            np.save(file, array)
+        np.save(file, self.labels)
+        for array in (array for step in self.steps for array in step):
+            np.save(file, array.astype(np.min_scalar_type(array.max())))
         return file.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CountAutomaton:
         file, arrays = io.BytesIO(data), []
+        labels = np.load(file)
         while file.tell() < len(data):
-            arrays.append(np.load(file))
-        return cls(arrays[0], list(zip(arrays[1::2], arrays[2::2])))
+            arrays.append(np.load(file).astype(np.int64))
+        return cls(labels, list(zip(arrays[::3], arrays[1::3], arrays[2::3])))
