@@ -4,11 +4,12 @@ Documents link when their sets of word n-grams are similar enough; groups are
 the connected components.  No link between different sets is missed:
 
 1.  Equal sets are one node from the start.
-2.  Candidates.  All hashes have one order, with those that several texts have
-    last.  Two similar sets share one of their first hashes: so
-    few from the front that the rest could not make up the overlap.  Sets that
-    share one are connected, and the components are cells: all links lie
-    inside them.  Shared passages come last in the order and connect nothing.
+2.  Candidates.  Two similar sets differ in few hashes.  The range of hashes is
+    cut into more parts than that, so similar sets have a whole part in common.
+    A part holds several hashes from all over the text: sharing a passage is not
+    enough to share one.  Sets with a common part are connected, less the pairs
+    whose bitmaps rule a link out, and the components are cells: all links lie
+    inside them.
 3.  Links.  Each cell's sets go through a signature tree, which verifies
     pairs by their true overlap.  Large cells are dealt over tasks; sets that a
     first pass leaves apart meet all others of their cell in a second pass.
@@ -17,12 +18,15 @@ the connected components.  No link between different sets is missed:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from toxtally.llm import arrays
 from toxtally.llm.components import components
@@ -34,15 +38,16 @@ from toxtally.llm.tables import saved
 CHUNK = 1 << 22
 # Sets of a large cell that every one of its tasks gets, to connect their finds.
 HUBS = 16
-# Bits of the filter that keeps sets without candidates from being shuffled: 2 MB.
-FILTER_BITS = 1 << 24
-# Bits of the filter for hashes that several texts have: 16 MB.
-SHARED_BITS = 1 << 27
+# Bytes of text whose sets are made at once; bounds a task's temporary arrays.
+SLICE = 1 << 20
+# Bits of the filters that keep most rows without candidates from being shuffled: 2 and 16 MB.
+SET_BITS = 1 << 24
+PART_BITS = 1 << 27
 
 
-def _sets(batch: pa.RecordBatch, text: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of each text, and how many each has."""
-    words, firsts = arrays.hash_words(*arrays.utf8(batch.column(text)), arrays.NON_SPACE)
+    words, firsts = arrays.hash_words(*arrays.utf8(batch.column("text")), arrays.NON_SPACE)
     by_length = {k: arrays.grams(words, k) for k in range(1, n + 1)}
     sets = []
     for lo, hi in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
@@ -62,79 +67,176 @@ def _sums(x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def _front_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Size of each set less the overlap that a similar one has, plus one."""
-    return sizes + (-percent * sizes) // 100 + 1
-
-
-def _first_hashes(
-    values: np.ndarray, sizes: np.ndarray, percent: int, shared: HashFilter
-) -> tuple[np.ndarray, np.ndarray]:
-    """(set, hash) of the front of each set, which any similar set shares a hash of with its own front."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort(owner << 1 | shared.may_have(values), kind="stable")
-    nth = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    chosen = nth < _front_sizes(sizes, percent)[owner]
-    return owner[chosen], values[order[chosen]]
-
-
-def _shared_hashes(documents: DataFrame, text: str, n: int, percent: int) -> HashFilter:
-    """Hashes that several texts have among the smallest of their set: twice as many as a front needs."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, text):
-            values, sizes = _sets(batch, text, n)
-            nth = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            smallest = values[nth < np.repeat(2 * _front_sizes(sizes, percent), sizes)]
-            yield pa.RecordBatch.from_arrays([pa.array(arrays.signed(smallest))], ["hash"])
+def _identity(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 128-bit digest of each set."""
+    return _sums(arrays.mix(values + np.uint64(11)), sizes), _sums(arrays.mix(values ^ np.uint64(0x5BD1E995)), sizes)
 
-    hashes = documents.select(text).mapInArrow(read, "hash bigint")
-    return HashFilter(hashes.groupBy("hash").count().where("count > 1"), "hash", SHARED_BITS)
 
+@lru_cache
+def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest size of each class of sets, and for pairs whose larger set is in it: most differences, parts.
 
-def _describe(documents: DataFrame, text: str, n: int, percent: int, kept: list[str]) -> DataFrame:
-    shared = _shared_hashes(documents, text, n, percent)
+    There are as many parts as differences and one more, and so many on top as
+    are likely to be empty, since an empty part says nothing.
+    """
+    least, differences, parts = [1], [], []
+    while least[-1] < 1 << 30:
+        size = least[-1]
+        least.append(max(size + 1, size * 3 // 2))
+        most = 2 * (least[-1] - 1) * (100 - percent) // (100 + percent)
+        count = most + 1
+        for _ in range(8):
+            empty = count * exp(-size / count)
+            count = most + 1 + round(empty + 2 * sqrt(empty))
+        differences.append(most)
+        parts.append(count if most else 0)  # without a difference they are equal, and one node
+    return np.array(least[:-1]), np.array(differences), np.array(parts)
+
+
+def common_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(set, hash of a part): any two different sets that are similar enough have one of these hashes in common.
+
+    ``values`` holds the sorted distinct hashes of all sets, one set after the other.
+    """
+    least, differences, parts = _size_classes(percent)
+    first = np.searchsorted(least, sizes, "right") - 1
+    last = np.searchsorted(least, 100 * sizes // percent, "right") - 1  # class of the largest similar set
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(arrays.mix(values + np.uint64(29)), dtype=np.uint64)])
+    ends = np.cumsum(sizes)
+    owners, hashes = [], []
+    for step in range(int((last - first).max(initial=-1)) + 1):
+        kind = first + step
+        sets = np.flatnonzero((sizes > 0) & (kind <= last) & (parts[np.minimum(kind, len(parts) - 1)] > 0))
+        if not len(sets):
+            continue
+        kind, size = kind[sets], sizes[sets]
+        owner = np.repeat(np.arange(len(sets)), size)
+        start = np.cumsum(size) - size
+        at = np.arange(len(owner)) + np.repeat(ends[sets] - size - start, size)
+        part = ((values[at] >> np.uint64(32)) * parts[kind].astype(np.uint64)[owner] >> np.uint64(32)).astype(np.int64)
+        new = np.ones(len(at), bool)
+        new[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
+        run = np.flatnonzero(new)
+        end = np.append(run[1:], len(at)) - 1
+        name = arrays.mix((kind[owner[run]] << 40 | part[run]).astype(np.uint64) + np.uint64(1))
+        owners.append(sets[owner[run]])
+        hashes.append(arrays.mix(sums[at[end] + 1] - sums[at[run]] + name))
+
+        # Of two sets with too many empty parts, every pair shares one of its smallest hashes.
+        few = np.bincount(owner[run], minlength=len(sets)) <= differences[kind]
+        nth = np.arange(len(owner)) - start[owner]
+        front = few[owner] & (nth <= size[owner] + (-percent * size[owner]) // 100)
+        owners.append(sets[owner[front]])
+        hashes.append(arrays.mix(values[at[front]] + kind[owner[front]].astype(np.uint64)))
+    if not owners:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return owner[order], np.concatenate(hashes)[order]
+
+
+def _bitmaps(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, which last bits its hashes have, of at least twice as many as it has hashes."""
+    maps, ends = [], np.cumsum(sizes)
+    for size, end in zip(sizes.tolist(), ends.tolist()):
+        bits = 1 << max(2 * size - 1, 63).bit_length()
+        slots = (values[end - size : end] & np.uint64(bits - 1)).astype(np.int64)
+        maps.append(np.packbits(np.bincount(slots, minlength=bits) > 0).tobytes())
+    return maps
+
+
+def may_be_similar(map_a: bytes, size_a: int, map_b: bytes, size_b: int, percent: int) -> bool:
+    """False when the bitmaps of two sets show that they have too little in common."""
+    a, b = np.frombuffer(map_a, np.uint8), np.frombuffer(map_b, np.uint8)
+    width = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in (a, b))
+    hidden = min(size_a - int(np.bitwise_count(a).sum()), size_b - int(np.bitwise_count(b).sum()))
+    common = int(np.bitwise_count(a & b).sum()) + hidden
+    return (100 + percent) * common >= percent * (size_a + size_b)
+
+
+def _describe(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """(given, row_key, n_shingles, set_a, set_b, bits, parts) of each document (given, text)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in arrays.slices(batches, text):
-            values, sizes = _sets(batch, text, n)
-            owner, front = _first_hashes(values, sizes, percent, shared)
+        for batch in arrays.slices(batches, "text", SLICE):
+            values, sizes = _sets(batch, n)
+            owner, parts = common_parts(values, sizes, percent)
             keys = np.arange(row, row + len(batch))
             row += len(batch)
+            a, b = _identity(values, sizes)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c) for c in kept),
+                    batch.column("given"),
                     pa.array(keys),
                     pa.array(sizes),
-                    *(pa.array(arrays.signed(s)) for s in _identity(values, sizes)),
-                    arrays.list_array(np.bincount(owner, minlength=len(batch)), arrays.signed(front)),
+                    pa.array(arrays.signed(a)),
+                    pa.array(arrays.signed(b)),
+                    pa.array(_bitmaps(values, sizes), pa.binary()),
+                    arrays.list_array(np.bincount(owner, minlength=len(batch)), arrays.signed(parts)),
                 ],
-                [*kept, "row_key", "n_shingles", "set_a", "set_b", "front"],
+                ["given", "row_key", "n_shingles", "set_a", "set_b", "bits", "parts"],
             )
 
-    types = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
-    return documents.select(*kept, text).mapInArrow(
-        read, f"{types}row_key bigint, n_shingles bigint, set_a bigint, set_b bigint, front array<bigint>"
+    numbers = [StructField(c, LongType()) for c in ("row_key", "n_shingles", "set_a", "set_b")]
+    lists = [StructField("bits", BinaryType()), StructField("parts", ArrayType(LongType()))]
+    return documents.mapInArrow(read, StructType([documents.schema["given"], *numbers, *lists]))
+
+
+def _with_common_part(rows: DataFrame) -> DataFrame:
+    """(part, set_a, set_b) of all sets that have a part in common with a different set."""
+    parts = rows.select(F.explode("parts").alias("part"), "set_a")
+    several = parts.groupBy("part").agg(F.min("set_a").alias("a"), F.max("set_a").alias("b")).where("a != b")
+    several = saved(several.select("part"), "common-parts")
+    wanted = HashFilter(several, "part", PART_BITS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch.column("parts").flatten()
+            row = np.repeat(np.arange(len(batch)), np.diff(batch.column("parts").offsets.to_numpy()))
+            found = np.flatnonzero(wanted.may_have(part.to_numpy()))
+            a, b = (batch.column(c).take(pa.array(row[found])) for c in ("set_a", "set_b"))
+            yield pa.RecordBatch.from_arrays([part.take(pa.array(found)), a, b], ["part", "set_a", "set_b"])
+
+    found = rows.select("set_a", "set_b", "parts").mapInArrow(read, "part bigint, set_a bigint, set_b bigint")
+    return found.distinct().join(several, "part")
+
+
+def _connections(alike: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets with a part in common, and few others."""
+    groups = alike.groupBy("part").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.sum("node").alias("sum"), F.count("*").alias("n")
     )
+    groups = saved(groups, "part-groups")
+    # A part of two or three sets gives their pairs, to be looked at one by one.
+    mid = F.when(F.col("n") == 3, F.col("sum") - F.col("low") - F.col("high"))
+    pair = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    pairs = F.array(pair("low", "high"), pair("low", mid), pair(mid, "high"))
+    pairs = groups.where("n < 4").select(F.explode(pairs).alias("pair")).select("pair.*").where("a != b").distinct()
+    for end in ("a", "b"):
+        about = rows.select(F.col("row_key").alias(end), F.struct("bits", "n_shingles").alias(f"set_{end}"))
+        pairs = pairs.join(about, end)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(*(batch.column(c).field(i).to_pylist() for c in ("set_a", "set_b") for i in (0, 1)))
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(*s, percent) for s in sets], pa.bool_()))
 
-def _identity(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 128-bit digest of each set."""
-    return _sums(arrays.mix(values + np.uint64(11)), sizes), _sums(arrays.mix(values ^ np.uint64(0x5BD1E995)), sizes)
+    similar = pairs.select("a", "b", "set_a", "set_b").mapInArrow(read, "a bigint, b bigint")
+    many = alike.join(groups.where("n > 3").select("part", "low"), "part")
+    return similar.unionByName(many.select(F.col("low").alias("a"), F.col("node").alias("b")))
 
 
-def _read_sets(documents: DataFrame, text: str, n: int, wanted: HashFilter) -> DataFrame:
-    """(set_a, set_b, hashes) of the documents whose set may be wanted."""
+def _read_sets(documents: DataFrame, n: int, wanted: HashFilter) -> DataFrame:
+    """(set_a, set_b, hashes) of the documents whose set may be wanted, each set once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, text):
-            values, sizes = _sets(batch, text, n)
+        for batch in arrays.slices(batches, "text", SLICE):
+            values, sizes = _sets(batch, n)
             a, b = _identity(values, sizes)
             ends = np.cumsum(sizes)
             rows = np.flatnonzero(wanted.may_have(a) & (sizes > 0))
-            _, once = np.unique(a[rows], return_index=True)
-            rows = rows[once]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(arrays.signed(a[rows])),
@@ -144,7 +246,8 @@ def _read_sets(documents: DataFrame, text: str, n: int, wanted: HashFilter) -> D
                 ["set_a", "set_b", "hashes"],
             )
 
-    return documents.select(text).mapInArrow(read, "set_a bigint, set_b bigint, hashes binary")
+    sets = documents.select("text").mapInArrow(read, "set_a bigint, set_b bigint, hashes binary")
+    return sets.groupBy("set_a", "set_b").agg(F.first("hashes").alias("hashes"))
 
 
 def _link(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -175,51 +278,54 @@ def near_duplicate_groups(
     documents link when their sets have at least ``percent`` % of their union in
     common.  Null texts and texts without words have an empty set, no link, and
     their own id.  Rows without an id count in a group but do not name it.
-    The text is not returned; columns named like the new ones are replaced.
+    All columns but the text are returned; those named like the new ones are replaced.
     """
-    new = ("row_key", "n_shingles", "set_a", "set_b", "front", "component_id")
-    kept = [c for c in documents.columns if c != text and c not in new]
-    rows = saved(_describe(documents, text, words, percent, kept), "shingles")
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in (text, "n_shingles", "component_id")]
+    documents = documents.select(
+        F.struct(F.struct(*kept).alias("kept"), F.col(f"`{id_column}`").alias("id")).alias("given"),
+        F.col(f"`{text}`").alias("text"),
+    )
+    rows = saved(_describe(documents, words, percent), "shingles")
     same = ["set_a", "set_b"]
     nodes = saved(
         rows.where("n_shingles > 0")
         .groupBy(*same)
-        .agg(F.min("row_key").alias("node"), F.min(id_column).alias("least"), F.first("n_shingles").alias("size")),
+        .agg(F.min("row_key").alias("node"), F.min("given.id").alias("least"), F.first("n_shingles").alias("size")),
         "shingle-sets",
     )
-    fronts = (
-        rows.select(F.col("row_key").alias("node"), "front")
-        .join(nodes.select("node"), "node", "left_semi")
-        .select("node", F.explode("front").alias("hash"))
-    )
-    shared = saved(
-        fronts.groupBy("hash").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last"), "front"
-    )
-    cells = components(fronts.join(shared, "hash").select("a", F.col("node").alias("b")))
-    members = saved(cells.withColumnRenamed("component", "cell").join(nodes, "node"), "cells")
-    links = _links_in_cells(documents.select(text), members, text, words, percent)
+    alike = saved(_with_common_part(rows).join(nodes, same).select("part", "node"), "alike")
+    cells = components(_connections(alike, rows, percent))
+    parts = alike.groupBy("node").agg(F.count("*").alias("n_parts"))
+    members = cells.withColumnRenamed("component", "cell").join(nodes, "node").join(parts, "node")
+    links = _links_in_cells(documents, saved(members, "cells"), words, percent)
 
     groups = components(links)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     by_set = saved(named.join(names, "component").select(*same, "component_id"), "groups")
-    out = rows.drop("front").join(by_set, same, "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(id_column))
-    return out.select(*kept, "n_shingles", own.alias("component_id"))
+    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("given.id"))
+    return (
+        rows.drop("parts", "bits")
+        .join(by_set, same, "left")
+        .select("given.kept", "n_shingles", own.alias("component_id"))
+        .select("kept.*", "n_shingles", "component_id")
+    )
 
 
-def _links_in_cells(documents: DataFrame, members: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    sizes = members.groupBy("cell").agg(F.sum("size").alias("total"), F.count("*").alias("n_sets"))
-    chunks = F.ceil(F.col("total") / CHUNK).cast("int")
-    sizes = saved(sizes.select("cell", "n_sets", chunks.alias("chunks")), "cells")
-    sets = _read_sets(documents, text, words, HashFilter(members, "set_a", FILTER_BITS))
+def _links_in_cells(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    sizes = members.groupBy("cell").agg(F.sum("size").alias("total"))
+    sizes = saved(sizes.select("cell", F.ceil(F.col("total") / CHUNK).cast("int").alias("chunks")), "cells")
+    # Sets with the most parts in common with others are near the middle of their cell.
+    central = Window.partitionBy("cell").orderBy(F.desc("n_parts"), "node")
+    hubs = members.join(sizes.where("chunks > 1"), "cell").withColumn("nth", F.row_number().over(central))
+    hubs = saved(hubs.where(F.col("nth") <= HUBS).select("node", F.lit(True).alias("is_hub")), "hubs")
+    sets = _read_sets(documents, words, HashFilter(members, "set_a", SET_BITS))
     sets = sets.join(members.select("set_a", "set_b", "node", "cell"), ["set_a", "set_b"]).join(sizes, "cell")
-    sets = saved(sets.select("cell", "n_sets", "chunks", "node", "hashes"), "cell-sets")
+    sets = saved(sets.join(hubs, "node", "left").select("cell", "is_hub", "chunks", "node", "hashes"), "cell-sets")
 
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    is_hub = (F.col("chunks") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("n_sets")) < HUBS)
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
-    dealt = sets.withColumn("chunk", F.explode(F.when(is_hub, every).otherwise(F.array(chunk))))
+    dealt = sets.withColumn("chunk", F.explode(F.when(F.col("is_hub"), every).otherwise(F.array(chunk))))
     first = saved(_link(dealt.withColumn("linked", F.col("node")), ["cell", "chunk"], percent), "links")
     large = sets.where("chunks > 1")
     if large.isEmpty():
