@@ -7,7 +7,7 @@ distribution summaries are single aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -86,3 +86,40 @@ FROM word_tally GROUP BY 1
 
 def words_in_count_range_sql(lo: int, hi: int) -> str:
     return f"SELECT word, count FROM word_tally WHERE count BETWEEN {int(lo)} AND {int(hi)}"
+
+
+def trending_words(hourly: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each hour used most above their level of the 24 hours before.
+
+    ``hourly`` holds (window_start, word, count), one row per hour and word.  The
+    lift compares an hour with a day at the same rate, with one use an hour added
+    to the day so that rare words do not lead.  Hours without a full day before
+    them are left out.  Only the best of each task are shuffled.
+    """
+    hour = F.unix_seconds("window_start")
+    first = hourly.agg(F.min(hour)).first()[0]
+    day_before = Window.partitionBy("word").orderBy(hour).rangeBetween(-24 * 3600, -1)
+    lifted = hourly.withColumn("previous", F.coalesce(F.sum("count").over(day_before), F.lit(0))).withColumn(
+        "lift", 24 * F.col("count") / (F.col("previous") + 24)
+    )
+    best = Window.partitionBy("window_start").orderBy(F.desc("lift"), F.desc("count"), "word")
+    return (
+        lifted.where(hour >= F.lit(first).cast("bigint") + 24 * 3600)
+        .withColumn("place", F.row_number().over(best))
+        .where(F.col("place") <= k)
+        .select("window_start", "word", "count", "previous", "lift")
+    )
+
+
+def trending_words_sql(hourly_sql: str, k: int = 10) -> str:
+    """Reference SQL for the trending words of ``hourly_sql``."""
+    return f"""
+WITH hourly AS ({hourly_sql}), lifted AS (
+  SELECT *, CAST(coalesce(sum(count) OVER (PARTITION BY word ORDER BY window_start
+      RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS BIGINT) AS previous
+  FROM hourly
+)
+SELECT window_start, word, count, previous, 24 * count / (previous + 24) AS lift
+FROM lifted WHERE window_start >= (SELECT min(window_start) FROM hourly) + INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY lift DESC, count DESC, word) <= {k}
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtally.operators import audit
+from toxtally.operators import audit, formulas, hazard_reports
 from toxtally.operators import profile as prof
 from toxtally.operators import reports as rep
 from toxtally.operators import summaries as summ
@@ -299,3 +299,30 @@ def predict_unknown_toxicity_job(spark: SparkSession, data_dir: str) -> DataFram
     quality = spark.createDataFrame([(auc,)], "holdout_roc_auc double")
     serving.write_table(quality, f"{serving.new_work_dir(spark, 'toxicity-model')}/quality")
     return scores
+
+
+# Formulas and hidden hazards --------------------------------------------------
+
+
+def toxic_ingredient_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return formulas.toxic_ingredient_pairs(raw.products, raw.profile())
+
+
+def identical_formulas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formulas.identical_formulas(_raw(spark, data_dir).products)
+
+
+def product_reformulation_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return formulas.product_reformulation_candidates(raw.products, raw.uses, raw.profile())
+
+
+def category_trend_by_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return hazard_reports.category_trend_by_depth(raw.uses, raw.profile())
+
+
+def hazards_found_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return hazard_reports.hazards_found_by_name(raw.registry, raw.hazards, raw.products)

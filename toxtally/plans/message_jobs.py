@@ -110,6 +110,11 @@ def hourly_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.read_hourly_counts(spark, f"{work}/out", f"{work}/checkpoint")
 
 
+def trending_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each hour that are used far more than in the day before."""
+    return wd.trending_words(hourly_word_counts_job(spark, data_dir))
+
+
 def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tok.approx_distinct_words(tok.tokenize_messages(tok.message_intake(_messages(spark, data_dir))))
 
@@ -169,5 +174,16 @@ def resume_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_into_store(spark, data_dir, _tally(spark, data_dir))
 
 
+def compact_count_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the stored tally, merging the store as batches arrive and at the end; returns its rows."""
+    work = serving.new_work_dir(spark, "wordcount")
+    store = f"{work}/store"
+    wc.stream_word_counts(
+        spark, data_dir, store, f"{work}/checkpoint", MESSAGE_GLOB, initial=_tally(spark, data_dir), merge_every=1
+    )
+    count_store.merge_store(spark, store)
+    return count_store.stored_rows(spark, store)
+
+
 def tracked_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.top_words(_stream_into_store(spark, data_dir, None))

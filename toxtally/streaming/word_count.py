@@ -38,12 +38,14 @@ def stream_word_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     initial: DataFrame | None = None,
+    merge_every: int | None = None,
 ):
     """Stream the feed into the count store; returns the streaming query.
 
     The store is created on first use, from ``initial`` counts when given
     (counts left by an earlier run), and an existing store is continued,
-    never reset.
+    never reset.  With ``merge_every`` the store is merged to one row per word
+    after every so many batches, while the stream goes on.
     """
     count_store.create_store(spark, store, initial)
     writer = count_store.writer_id(spark, checkpoint_dir)
@@ -51,6 +53,8 @@ def stream_word_counts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         count_store.upsert_counts(spark, store, batch, batch_id, writer)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            count_store.merge_store(spark, store)
 
     return run_batches(counts, upsert, checkpoint_dir, available_now, output_mode="update")
 
