@@ -22,3 +22,13 @@ def test_rows_without_an_id_of_their_own_are_judged_alone(spark, scratch):
     texts = lambda df: sorted(r.text for r in df.collect())
     assert texts(corpus_pipeline.first_of_near_duplicates(spark, docs, scratch)) == ["clean", other, f"{passage} b"]
     assert texts(corpus_pipeline.without_benchmark_passages(spark, docs, scratch)) == ["clean", other, f"{other} c"]
+
+
+def test_stages_return_the_columns_of_the_documents(spark, scratch):
+    spark.createDataFrame([(1, "no such words")], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    names = "score has_letter row_key document_row text_sha256 keep_id lang_pred".split()
+    rows = [(i, text, "en", *names) for i, text in enumerate(["some words here", "other words there"])]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {c} string" for c in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns and sorted(tuple(r) for r in out.collect()) == rows

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
 from toxtally.llm.filters import HashFilter
-from toxtally.llm.tables import saved
+from toxtally.llm.tables import keeps_columns, saved
 
 WINDOW = 10
 GRAM = 5
@@ -110,6 +110,7 @@ def _benchmark_marks(benchmark: DataFrame, text: str, item: str) -> DataFrame:
     return marks.select("item", F.explode("marks").alias("m")).select("item", "m.hash", "m.size", "m.around").distinct()
 
 
+@keeps_columns("text")
 def contaminated_words(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", benchmark_text: str = "text", item: str = "item_id"
 ) -> DataFrame:

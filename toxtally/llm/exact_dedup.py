@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtally.llm.tables import saved
+from toxtally.llm.tables import keeps_columns, saved
 
 DIGEST = "text_sha256"
 BUCKETS = 64
@@ -60,19 +60,22 @@ def _groups(documents: DataFrame, index: DigestIndex, id_column: str) -> tuple[D
     return rows, saved(groups, "digest-groups")
 
 
+@keeps_columns("id_column", DIGEST)
 def mark_duplicates(documents: DataFrame, index: DigestIndex, id_column: str = "doc_id") -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row of a table with digests.
 
     Of equal texts the row with the smallest id stays, unless the index has the
     text from earlier data.  Rows without an id stay only if no equal text has
     one; of rows that repeat an id and its text, one stays.  ``group_size``
-    counts the equal texts of this table.
+    counts the equal texts of this table.  Columns named like the new ones are
+    replaced.
     """
     rows, groups = _groups(documents, index, id_column)
     kept = F.coalesce(F.col("row_key") == F.col("kept_key"), F.lit(False))
     return rows.join(groups, DIGEST).withColumn("kept", kept).drop("row_key", "kept_key")
 
 
+@keeps_columns("id_column", DIGEST)
 def drop_duplicates(documents: DataFrame, index: DigestIndex, id_column: str = "doc_id") -> DataFrame:
     """The rows that :func:`mark_duplicates` keeps, with all their columns."""
     rows, groups = _groups(documents, index, id_column)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
-from toxtally.llm.tables import saved
+from toxtally.llm.tables import keeps_columns, saved
 
 GRAM = 3
 # Most words that may be put in, or left out beyond those replaced, between two words of a span.
@@ -107,6 +107,7 @@ def template_table(spark: SparkSession, phrases: dict[str, str], templates: dict
     )
 
 
+@keeps_columns("text")
 def find_licenses(
     documents: DataFrame,
     text: str = "text",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
-from toxtally.llm.tables import saved
+from toxtally.llm.tables import keeps_columns, saved
 
 # Titles that announce a name, with the gender they tell.
 TITLES = {
@@ -263,6 +263,7 @@ def _assign(entities: DataFrame, key: bytes) -> DataFrame:
             return assigned
 
 
+@keeps_columns("text")
 def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Replace personal data in the text of every document and add ``n_replaced``.
 

@@ -1,8 +1,13 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and the columns that operators pass on."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from inspect import signature
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from toxtally.sources import serving
 
@@ -17,3 +22,32 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{serving.new_work_dir(df.sparkSession, purpose)}/table"
     serving.write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keeps_columns(*used: str) -> Callable:
+    """Let an operator return the caller's other columns as they are, whatever their names.
+
+    ``used`` names the columns that the operator reads, or its parameters that
+    name them.  It gets the others as one column and needs to pass that on.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        parameters = signature(operator)
+
+        @wraps(operator)
+        def run(*args, **options) -> DataFrame:
+            call = parameters.bind(*args, **options)
+            call.apply_defaults()
+            documents = call.arguments["documents"]
+            read = {call.arguments.get(name, name) for name in used}
+            names = {f"c{i}": c for i, c in enumerate(documents.columns) if c not in read}
+            given = F.struct(*(F.col(f"`{c}`").alias(i) for i, c in names.items())) if names else F.lit(0)
+            call.arguments["documents"] = documents.select(given.alias("given_columns"), *(f"`{c}`" for c in sorted(read)))
+            found = operator(*call.args, **call.kwargs)
+            new = [c for c in found.columns if c != "given_columns"]
+            kept = [F.col("given_columns")[i].alias(c) for i, c in names.items() if c not in new]
+            return found.select(*(f"`{c}`" for c in new if c in read), *kept, *(f"`{c}`" for c in new if c not in read))
+
+        return run
+
+    return decorate
