@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxtally.llm import arrays
+from toxtally.llm.tables import keeps_columns
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 # Training sample: so many texts of each language, one stretch of so many characters from each.
 SAMPLE_PER_LANGUAGE = 1500
+# Parts of a language that are sorted apart for the sample.
+_BUCKETS = 16
 STRETCH = 400
 UNKNOWN = "und"
 
@@ -151,13 +154,20 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
 def training_sample(
     labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE
 ) -> tuple[list[str], list[str]]:
-    """A stretch from each of ``per_language`` texts of every language, picked by a hash of the text."""
+    """A stretch from each of ``per_language`` texts of every language, picked by a hash of the text.
+
+    The lowest hashes are picked in buckets first, twice as many as one is likely
+    to need, so no task sorts a whole language.
+    """
     mixed = F.xxhash64(text)
+    in_bucket = Window.partitionBy("lang", F.pmod(F.xxhash64("mixed"), F.lit(_BUCKETS))).orderBy("mixed", "stretch")
     start = F.pmod(mixed, F.greatest(F.lit(1), F.length(text) - STRETCH)).cast("int") + 1
     ranked = Window.partitionBy("lang").orderBy("mixed", "stretch")
     rows = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
         .select(F.col(lang).alias("lang"), F.substring(F.col(text), start, F.lit(STRETCH)).alias("stretch"), mixed.alias("mixed"))
+        .withColumn("n", F.row_number().over(in_bucket))
+        .where(F.col("n") <= -(-2 * per_language // _BUCKETS))
         .withColumn("n", F.row_number().over(ranked))
         .where(F.col("n") <= per_language)
         .orderBy("lang", "n")
@@ -166,6 +176,7 @@ def training_sample(
     return [r["stretch"] for r in rows], [r["lang"] for r in rows]
 
 
+@keeps_columns("text")
 def identify(documents: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its probability) to every document.
 
