@@ -9,9 +9,9 @@ grams, and a segment holds neighbouring strings filed alike.  A hash that one
 place of the corpus has leads to no repeated string.  Of equal segments one is
 sorted.  A hash whose segments are more than a shard holds (a common passage in
 ever new surroundings) has them filed anew, by grams twice as long; once these
-are whole strings, equal segments are all that is left to find.  Each shard sorts the suffixes of its segments on disk by induced
-sorting; a string is repeated when its suffix shares 400 bytes with a
-neighbour in that order.
+are whole strings, equal segments are all that is left to find.  Each shard
+sorts the suffixes of its segments on disk by induced sorting; a string is
+repeated when its suffix shares 400 bytes with a neighbour in that order.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from toxtally.llm import arrays
 from toxtally.llm.filters import HashFilter
 from toxtally.llm.induced_sort import RANGE, suffix_order
-from toxtally.llm.tables import saved
+from toxtally.llm.tables import keeps_columns, saved
 
 LENGTH = 400
 GRAM = 64
 # Segment text that one task sorts on average, and the most that one hash may bring to it, in bytes.
 SHARD_BYTES = 1 << 21
+# Bytes of text hashed at once when segments are found; a dozen arrays of 8 bytes each go with them.
+BLOCK = 1 << 18
 # Bits of the filters that keep most other texts from being shuffled: 2 MB (a prime, as row keys end alike).
 FILTER_BITS = 16_777_213
 
@@ -47,8 +49,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
     """
     width = length - gram + 1
     n_starts = np.maximum(np.diff(offsets) - length + 1, 0)
-    for lo in range(0, len(data), arrays.BLOCK):
-        part = data[lo : lo + arrays.BLOCK + length - 1]
+    for lo in range(0, len(data), BLOCK):
+        part = data[lo : lo + BLOCK + length - 1]
         if len(part) < length:
             break
         powers, inverses = arrays._grow_powers(len(part) + 1)
@@ -213,6 +215,7 @@ def _repeated_spans(rows: DataFrame, text: str, length: int, gram: int) -> DataF
     )
 
 
+@keeps_columns("text")
 def remove_repeated_text(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Remove repeated strings from every document.
 
