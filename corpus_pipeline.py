@@ -24,23 +24,28 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     The others get the language that the network finds, in place of ``lang``
     where that is null.  It stays null when there are no labels to learn from.
     """
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     network = language.learn(docs.where(~jobs.held_out()))
     if network is None:
         return lettered
-    found = language.identify(lettered, network)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language.identify(lettered.select(others, "text"), network)
+    columns = {c: F.col("others")[c] for c in docs.columns if c != "text"}
+    columns |= {"text": F.col("text"), "lang": F.coalesce("others.lang", "lang_pred")}
+    return found.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def first_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
     index = exact_dedup.DigestIndex(spark, serving.new_work_dir(spark, "digest-index"))
-    return exact_dedup.drop_duplicates(exact_dedup.with_digest(docs), index).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id")
+    return exact_dedup.drop_duplicates(exact_dedup.with_digest(rows, "document.text"), index).select("document.*")
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, as ids may be missing or repeated."""
-    return saved(docs.withColumn("document_row", F.monotonically_increasing_id()), "keyed-documents")
+    """(document, document_row): the documents with a key for each, as ids may be missing or repeated."""
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("document_row"))
+    return saved(rows, "keyed-documents")
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,20 +54,20 @@ def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str
     One without an id stays only if none of its group has one.
     """
     rows = _with_key(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_row").alias("place")
-    groups = jaccard_join.near_duplicate_groups(rows.select(place, "text"), id_column="place", words=5, percent=80)
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "document_row").alias("place")
+    groups = jaccard_join.near_duplicate_groups(rows.select(place, "document.text"), id_column="place", words=5, percent=80)
     row = F.col("place.document_row")
     others = saved(groups.where(F.col("component_id.document_row") != row).select(row), "near-duplicates")
-    return rows.join(others, "document_row", "left_anti").select(*docs.columns)
+    return rows.join(others, "document_row", "left_anti").select("document.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     rows = _with_key(docs)
-    found = decontaminate.contaminated_words(rows.select("document_row", "text"), benchmark)
+    found = decontaminate.contaminated_words(rows.select("document_row", "document.text"), benchmark)
     hit = saved(found.where("n_hit > 0").select("document_row"), "contaminated")
-    return rows.join(hit, "document_row", "left_anti").select(*docs.columns)
+    return rows.join(hit, "document_row", "left_anti").select("document.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
