@@ -119,6 +119,8 @@ DEDUP_1 = [
     (1, minutes(0), minutes(1), "en", "hello a"),
     (2, minutes(3), minutes(4), "en", "the x"),
     (3, minutes(5), minutes(6), "en", "  "),
+    (6, minutes(5), minutes(6), "en", "two texts"),
+    (6, minutes(5), minutes(6), "en", "at once"),
 ]
 DEDUP_2 = [
     (2, minutes(3), minutes(400), "en", "the x"),
@@ -133,7 +135,7 @@ def test_dedup_keeps_first_arrival(spark, scratch):
     write_feed_file(feed, 2, DEDUP_2)
     out = msg.run_dedup(spark, feed, f"{scratch}/out", f"{scratch}/ckpt")
     got = {r.msg_id: r.received_at for r in out.collect()}
-    assert out.count() == 5
+    assert out.count() == 6
     assert got[1] == minutes(1) and got[2] == minutes(4)
 
 
@@ -154,7 +156,7 @@ def test_quarantine_reasons(spark, scratch):
         ]
     )
     passed = msg.read_batches(spark, f"{scratch}/passed", msg.MESSAGE_SCHEMA)
-    assert sorted(r.msg_id for r in passed.collect()) == [1, 2]
+    assert sorted(r.msg_id for r in passed.collect()) == [1, 2, 6, 6]
 
 
 def test_quarantine_matches_brute_force_on_real_feed(spark, odd_dir, scratch):
@@ -172,15 +174,15 @@ def test_quarantine_matches_brute_force_on_real_feed(spark, odd_dir, scratch):
         "^[\t-\r\x1c-\x20\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*$"
     )
     expected = []
-    seen = set()
-    for row in sorted(source.itertuples(index=False), key=lambda r: (r.received_at, r.msg_id)):
+    first, seen = source.groupby("msg_id")["received_at"].min(), set()
+    for row in source.itertuples(index=False, name="Row"):
         if row.text is None or blank.match(row.text):
             expected.append((row.msg_id, row.received_at, "no_text"))
         elif row.lang is None:
             expected.append((row.msg_id, row.received_at, "no_lang"))
-        elif row.msg_id in seen:
+        elif row.received_at > first[row.msg_id] or row in seen:
             expected.append((row.msg_id, row.received_at, "repeat"))
-        seen.add(row.msg_id)
+        seen.add(row)
 
     def norm(t):
         return t.tz_localize(None).to_pydatetime() if hasattr(t, "tz_localize") else t

@@ -105,33 +105,43 @@ SEEN_BUCKETS = 1024
 
 
 class RepeatMarker(StatefulProcessor):
-    """Marks deliveries whose message id arrived before.
+    """Marks deliveries of messages that arrived earlier, and exact copies.
 
     Grouped by a hash bucket of the id, so one Python call handles many ids.
-    The map state holds a flag per id ever delivered; each id of a batch
-    costs one point lookup (and one insert when new), never a scan of the
-    history, and the flags are never expired, so a repeat is caught however
-    far apart its deliveries arrive.  Within the batch a message's
-    deliveries are ordered by arrival and all but the first are repeats.  A
-    reason found before (no text, no language) takes precedence.
+    The map state holds, for each id ever delivered, its first arrival and the
+    hashes of the rows that arrived then; each id of a batch costs one look-up
+    and at most one update, never a scan of the history.  Nothing expires, so a
+    repeat is caught however far apart its deliveries arrive.  Different rows
+    that arrived together first are no repeats of each other.  A reason found
+    before (no text, no language) takes precedence.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "msg_id long", "flag boolean")
+        self.seen = handle.getMapState("seen", "msg_id long", "arrival long, rows array<long>")
 
     def handleInputRows(self, key, rows, timerValues):
         import pandas as pd
 
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["msg_id", "received_at"], kind="stable")
-        earlier = set()
-        for mid in pdf["msg_id"].unique().tolist():
-            if self.seen.containsKey((mid,)):
-                earlier.add(mid)
-            else:
-                self.seen.updateValue((mid,), (True,))
-        repeat = pdf["msg_id"].duplicated() | pdf["msg_id"].isin(earlier)
+        pdf = pd.concat(list(rows), ignore_index=True)
+        first = pdf.groupby("msg_id")["arrival"].transform("min")
+        repeat = (pdf["arrival"] > first) | pdf.duplicated(["msg_id", "arrival", "row_hash"])
+        own = {}
+        for mid, arrival, row in pdf.loc[~repeat, ["msg_id", "arrival", "row_hash"]].itertuples(index=False, name=None):
+            own.setdefault(mid, (arrival, []))[1].append(row)
+        known = {mid: self.seen.getValue((mid,)) for mid in own if self.seen.containsKey((mid,))}
+        for mid, (arrival, hashes) in own.items():
+            before = known.get(mid)
+            if before is None or arrival < before[0]:
+                self.seen.updateValue((mid,), (arrival, hashes))
+            elif arrival == before[0] and set(hashes) - set(before[1]):
+                self.seen.updateValue((mid,), (arrival, sorted({*before[1], *hashes})))
+        if known:
+            for i in pdf.index[pdf["msg_id"].isin(list(known)) & ~repeat]:
+                arrival, hashes = known[pdf.at[i, "msg_id"]]
+                at = pdf.at[i, "arrival"]
+                repeat[i] = at > arrival or (at == arrival and pdf.at[i, "row_hash"] in hashes)
         pdf["reason"] = pdf["reason"].where(pdf["reason"].notna(), repeat.map({True: REPEAT, False: None}))
-        yield pdf.drop(columns=["bucket"])
+        yield pdf.drop(columns=["bucket", "arrival", "row_hash"])
 
     def close(self) -> None:
         pass
@@ -146,6 +156,8 @@ def classify_deliveries(stream: DataFrame, buckets: int = SEEN_BUCKETS) -> DataF
     stateless = F.when(is_blank_text("text"), F.lit(NO_TEXT)).when(F.col("lang").isNull(), F.lit(NO_LANG))
     return (
         stream.withColumn("reason", stateless)
+        .withColumn("arrival", F.unix_micros("received_at"))
+        .withColumn("row_hash", F.xxhash64(*MESSAGE_COLUMNS))
         .withColumn("bucket", F.pmod(F.xxhash64("msg_id"), F.lit(buckets)))
         .groupBy("bucket")
         .transformWithStateInPandas(
