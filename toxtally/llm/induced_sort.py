@@ -23,7 +23,7 @@ import numpy as np
 # Most entries of a range of several letters, and of one numpy step.
 RANGE = 1 << 16
 # Entries that all ranges keep in memory before they go to disk.
-IN_MEMORY = 1 << 21
+IN_MEMORY = 1 << 18
 
 # Letters of a string that is ranked in memory instead of by another round of induction.
 SMALL = 1 << 23

@@ -32,7 +32,7 @@ from toxtally.llm.tables import keeps_columns, saved
 LENGTH = 400
 GRAM = 64
 # Segment text that one task sorts on average, and the most that one hash may bring to it, in bytes.
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 # Bytes of text hashed at once when segments are found; a dozen arrays of 8 bytes each go with them.
 BLOCK = 1 << 18
 # Bits of the filters that keep most other texts from being shuffled: 2 MB (a prime, as row keys end alike).
