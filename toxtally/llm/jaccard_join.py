@@ -155,14 +155,31 @@ def may_be_similar(map_a: bytes, size_a: int, map_b: bytes, size_b: int, percent
     return (100 + percent) * common >= percent * (size_a + size_b)
 
 
-def _describe(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """(given, row_key, n_shingles, set_a, set_b, bits, parts) of each document (given, text)."""
+def _common_part_hashes(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """The hashes (part) that several documents have for a part of their set."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text", SLICE):
+            _, parts = common_parts(*_sets(batch, n), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(arrays.signed(parts))], ["part"])
+
+    parts = documents.select("text").mapInArrow(read, "part bigint")
+    return saved(parts.groupBy("part").count().where("count > 1").select("part"), "common-parts")
+
+
+def _describe(documents: DataFrame, n: int, percent: int, common: HashFilter) -> DataFrame:
+    """(given, row_key, n_shingles, set_a, set_b, bits, parts) of each document (given, text).
+
+    Of the parts only those are kept that others may have too.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in arrays.slices(batches, "text", SLICE):
             values, sizes = _sets(batch, n)
             owner, parts = common_parts(values, sizes, percent)
+            shared = common.may_have(parts)
+            owner, parts = owner[shared], parts[shared]
             keys = np.arange(row, row + len(batch))
             row += len(batch)
             a, b = _identity(values, sizes)
@@ -184,25 +201,6 @@ def _describe(documents: DataFrame, n: int, percent: int) -> DataFrame:
     return documents.mapInArrow(read, StructType([documents.schema["given"], *numbers, *lists]))
 
 
-def _with_common_part(rows: DataFrame) -> DataFrame:
-    """(part, set_a, set_b) of all sets that have a part in common with a different set."""
-    parts = rows.select(F.explode("parts").alias("part"), "set_a")
-    several = parts.groupBy("part").agg(F.min("set_a").alias("a"), F.max("set_a").alias("b")).where("a != b")
-    several = saved(several.select("part"), "common-parts")
-    wanted = HashFilter(several, "part", PART_BITS)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = batch.column("parts").flatten()
-            row = np.repeat(np.arange(len(batch)), np.diff(batch.column("parts").offsets.to_numpy()))
-            found = np.flatnonzero(wanted.may_have(part.to_numpy()))
-            a, b = (batch.column(c).take(pa.array(row[found])) for c in ("set_a", "set_b"))
-            yield pa.RecordBatch.from_arrays([part.take(pa.array(found)), a, b], ["part", "set_a", "set_b"])
-
-    found = rows.select("set_a", "set_b", "parts").mapInArrow(read, "part bigint, set_a bigint, set_b bigint")
-    return found.distinct().join(several, "part")
-
-
 def _connections(alike: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets with a part in common, and few others."""
     groups = alike.groupBy("part").agg(
@@ -285,7 +283,8 @@ def near_duplicate_groups(
         F.struct(F.struct(*kept).alias("kept"), F.col(f"`{id_column}`").alias("id")).alias("given"),
         F.col(f"`{text}`").alias("text"),
     )
-    rows = saved(_describe(documents, words, percent), "shingles")
+    common = _common_part_hashes(documents, words, percent)
+    rows = saved(_describe(documents, words, percent, HashFilter(common, "part", PART_BITS)), "shingles")
     same = ["set_a", "set_b"]
     nodes = saved(
         rows.where("n_shingles > 0")
@@ -293,7 +292,8 @@ def near_duplicate_groups(
         .agg(F.min("row_key").alias("node"), F.min("given.id").alias("least"), F.first("n_shingles").alias("size")),
         "shingle-sets",
     )
-    alike = saved(_with_common_part(rows).join(nodes, same).select("part", "node"), "alike")
+    parts = rows.select(F.explode("parts").alias("part"), *same).distinct().join(common, "part")
+    alike = saved(parts.join(nodes, same).select("part", "node"), "alike")
     cells = components(_connections(alike, rows, percent))
     parts = alike.groupBy("node").agg(F.count("*").alias("n_parts"))
     members = cells.withColumnRenamed("component", "cell").join(nodes, "node").join(parts, "node")
