@@ -77,6 +77,11 @@ def mark_duplicates(documents: DataFrame, index: DigestIndex, id_column: str = "
 
 @keeps_columns("id_column", DIGEST)
 def drop_duplicates(documents: DataFrame, index: DigestIndex, id_column: str = "doc_id") -> DataFrame:
-    """The rows that :func:`mark_duplicates` keeps, with all their columns."""
+    """The rows that :func:`mark_duplicates` keeps, with all their columns.
+
+    The others are removed by key: while they are few, texts are not shuffled.
+    """
     rows, groups = _groups(documents, index, id_column)
-    return rows.join(groups.select(F.col("kept_key").alias("row_key")), "row_key", "left_semi").drop("row_key")
+    marked = rows.select("row_key", DIGEST).join(groups.select(DIGEST, "kept_key"), DIGEST)
+    others = saved(marked.where(~F.col("row_key").eqNullSafe(F.col("kept_key"))).select("row_key"), "dropped-copies")
+    return rows.join(others, "row_key", "left_anti").drop("row_key")
