@@ -39,7 +39,7 @@ CHUNK = 1 << 22
 # Sets of a large cell that every one of its tasks gets, to connect their finds.
 HUBS = 16
 # Bytes of text whose sets are made at once; bounds a task's temporary arrays.
-SLICE = 1 << 20
+SLICE = 1 << 19
 # Bits of the filters that keep most rows without candidates from being shuffled: 2 and 16 MB.
 SET_BITS = 1 << 24
 PART_BITS = 1 << 27
