@@ -4,22 +4,28 @@ Chemicals already on a list supply the labels: toxic (on a hazard list) is
 1, rated safe and on no hazard list is 0.  Features come only from what is
 known about every chemical: character n-grams of the cleaned name, the
 chemical's use categories and how widely it is used; list membership is
-never a feature.  Rows whose registry number ends in ``0`` are held out from
-training and used to report the area under the ROC curve.
+never a feature.
 
-Everything is a Spark ML pipeline over DataFrames: features are hashed, so
-no vocabulary is collected to the driver, and logistic regression trains
-with distributed gradient steps.
+The model learns from every labelled row.  How good it is, is measured on all
+of them too: they are grouped by the last character of the registry number,
+and each group is scored by a model that learned from the other groups only.
+The area under the ROC curve is taken over all those scores together.
+
+Everything is Spark ML over DataFrames: features are hashed, so no vocabulary
+is collected to the driver, and logistic regression trains with distributed
+gradient steps.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,10 +41,15 @@ NAME_FEATURES = 1 << 13
 CATEGORY_FEATURES = 1 << 10
 # Labelled rows per training partition.
 TRAIN_ROWS_PER_PARTITION = 100_000
+# Models trained at the same time.
+PARALLEL_FITS = 4
 
 
 def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
-    """Profiles with their category list, label (or null) and hold-out flag."""
+    """Profiles with their category list, label (or null) and group.
+
+    The group is the last digit of the registry number; keys that end otherwise form one more.
+    """
     cats = chemcat.where(F.col("category").isNotNull()).groupBy("CASRN").agg(
         F.collect_set("category").alias("categories")
     )
@@ -46,6 +57,7 @@ def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
         F.when(F.col("isToxic") == 1, F.lit(1.0))
         .when((F.col("isSafe") == 1) & (F.col("isToxic") == 0), F.lit(0.0))
     )
+    last = F.substring("CASRN", -1, 1)
     return (
         profiles.join(cats, "CASRN", "left")
         .select(
@@ -53,7 +65,7 @@ def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
             "Name",
             "isUnknown",
             label.alias("label"),
-            F.col("CASRN").endswith("0").alias("holdout"),
+            F.when(last.between("0", "9"), last).otherwise("").alias("group"),
             F.concat(F.lit(" "), F.coalesce(F.col("Name"), F.lit("")), F.lit(" ")).alias("padded_name"),
             F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"),
             F.log1p(F.col("numCategories").cast("double")).alias("logCategories"),
@@ -62,12 +74,8 @@ def labelled_features(profiles: DataFrame, chemcat: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(reg_param: float = 0.1) -> Pipeline:
-    """Character 3- and 4-grams of the name, hashed categories, use counts.
-
-    Rows are weighted so that both labels weigh the same in training: safe
-    chemicals are far fewer than toxic ones.
-    """
+def feature_steps() -> PipelineModel:
+    """Character 3- and 4-grams of the name, hashed categories, use counts; nothing here is learned."""
     chars = RegexTokenizer(inputCol="padded_name", outputCol="chars", pattern=".", gaps=False, toLowercase=False)
     grams3 = NGram(n=3, inputCol="chars", outputCol="grams3")
     grams4 = NGram(n=4, inputCol="chars", outputCol="grams4")
@@ -77,52 +85,67 @@ def build_pipeline(reg_param: float = 0.1) -> Pipeline:
     assemble = VectorAssembler(
         inputCols=["tf3", "tf4", "tfc", "logCategories", "logProducts"], outputCol="features"
     )
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=100, tol=1e-4
-    )
-    return Pipeline(stages=[chars, grams3, grams4, tf3, tf4, tfc, assemble, lr])
+    return PipelineModel([chars, grams3, grams4, tf3, tf4, tfc, assemble])
 
 
-def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[DataFrame, float | None]:
-    """Train on labelled rows outside the hold-out, score the unknown ones.
+def _fit(labelled: DataFrame, counts: dict[tuple[str, float], int], without: str | None = None) -> LogisticRegressionModel:
+    """A model of all labelled rows but those of one group.
 
-    Returns the scores (``CASRN``, ``Name``, ``pToxic``) and the hold-out
-    area under the ROC curve, or ``None`` when the hold-out lacks a label.
-    Without any labelled row there is nothing to learn from: no scores.
+    Rows are weighted so that both labels weigh the same in training: safe
+    chemicals are far fewer than toxic ones.
     """
-    # Used for the label counts, training, the hold-out and scoring: compute
-    # the profile join once.  Lost blocks are recomputed from the plan.
-    data = labelled_features(profiles, chemcat).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = data.where(F.col("label").isNotNull())
-    train = labelled.where(~F.col("holdout"))
-    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    total = sum(counts.values())
-    if not total:
-        nothing = data.select("CASRN", "Name", F.lit(None).cast("double").alias("pToxic")).where(F.lit(False))
-        data.unpersist()
-        return nothing, None
-    weight = F.when(F.col("label") == 1.0, F.lit(total / (2.0 * max(counts.get(1.0, 0), 1)))).otherwise(
-        F.lit(total / (2.0 * max(counts.get(0.0, 0), 1)))
-    )
+    toxic, safe = (sum(n for (group, y), n in counts.items() if y == label and group != without) for label in (1.0, 0.0))
+    weight = F.when(F.col("label") == 1.0, F.lit(1 / max(toxic, 1))).otherwise(F.lit(1 / max(safe, 1)))
+    rows = labelled.withColumn("weight", weight * ((toxic + safe) / 2))
+    if without is not None:
+        rows = rows.where(F.col("group") != without)
     # Each training iteration is a Spark job over every partition, so the
     # labelled rows are packed into partitions of a bounded size: few rows
     # train in one task, many spread over as many tasks as they need.
-    partitions = max(1, math.ceil(total / TRAIN_ROWS_PER_PARTITION))
-    model = build_pipeline().fit(train.withColumn("weight", weight).coalesce(partitions))
+    partitions = max(1, math.ceil((toxic + safe) / TRAIN_ROWS_PER_PARTITION))
+    return LogisticRegression(weightCol="weight", regParam=0.1, maxIter=100, tol=1e-4).fit(rows.coalesce(partitions))
 
-    holdout = labelled.where(F.col("holdout"))
-    auc = None
-    label_counts = {r["label"]: r["n"] for r in holdout.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(label_counts) == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-            model.transform(holdout)
-        )
-        log.info("hold-out area under the ROC curve: %.4f", auc)
 
-    scored = model.transform(data.where(F.col("isUnknown") == 1))
-    scores = scored.select(
-        "CASRN", "Name", vector_to_array("probability").getItem(1).alias("pToxic")
-    )
+def held_out_scores(labelled: DataFrame, counts: dict[tuple[str, float], int]) -> DataFrame:
+    """(group, label, probability) of every labelled row, by a model that did not see its group."""
+    groups = sorted({group for group, _ in counts})
+    in_session = inheritable_thread_target(labelled.sparkSession)
+    with ThreadPool(PARALLEL_FITS) as pool:
+        models = pool.map(in_session(lambda group: _fit(labelled, counts, group)), groups)
+    scored = [
+        model.transform(labelled.where(F.col("group") == group)).select("group", "label", "probability")
+        for group, model in zip(groups, models)
+    ]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def predict_unknown_toxicity(profiles: DataFrame, chemcat: DataFrame) -> tuple[DataFrame, float | None]:
+    """Score the unknown chemicals by a model of all labelled ones.
+
+    Returns the scores (``CASRN``, ``Name``, ``pToxic``) and the area under the
+    ROC curve over the held-out scores of all labelled rows.  While toxic or
+    safe chemicals are missing there is nothing to tell apart: scores are null
+    and so is the area.  The area is null too when one group has all rows.
+    """
+    # Used for the label counts, training and scoring: compute the profile
+    # join once.  Lost blocks are recomputed from the plan.
+    data = labelled_features(profiles, chemcat).persist(StorageLevel.MEMORY_AND_DISK)
+    ready = feature_steps().transform(data)
+    labelled = ready.where(F.col("label").isNotNull()).select("group", "label", "features")
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {(r["group"], r["label"]): r["n"] for r in labelled.groupBy("group", "label").agg(F.count("*").alias("n")).collect()}
+    unknown = ready.where(F.col("isUnknown") == 1)
+    auc = None
+    if len({label for _, label in counts}) < 2:
+        scores = unknown.select("CASRN", "Name", F.lit(None).cast("double").alias("pToxic"))
+    else:
+        if len({group for group, _ in counts}) > 1:
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC")
+            auc = evaluator.evaluate(held_out_scores(labelled, counts))
+            log.info("area under the ROC curve over all held-out scores: %.4f", auc)
+        scored = _fit(labelled, counts).transform(unknown)
+        scores = scored.select("CASRN", "Name", vector_to_array("probability").getItem(1).alias("pToxic"))
     scores = serving.stored(scores, "toxicity-scores")
+    labelled.unpersist()
     data.unpersist()
     return scores, auc
