@@ -60,6 +60,11 @@ def _groups(documents: DataFrame, index: DigestIndex, id_column: str) -> tuple[D
     return rows, saved(groups, "digest-groups")
 
 
+def load(documents: DataFrame, index: DigestIndex, id_column: str = "doc_id") -> None:
+    """Add the texts of a table with digests to the index, each with its smallest id."""
+    index.add(documents.groupBy(DIGEST).agg(F.min(id_column).alias("keep_id")))
+
+
 @keeps_columns("id_column", DIGEST)
 def mark_duplicates(documents: DataFrame, index: DigestIndex, id_column: str = "doc_id") -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row of a table with digests.

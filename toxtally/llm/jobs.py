@@ -30,6 +30,7 @@ from toxtally.llm import (
     surrogates,
     url_rules,
 )
+from toxtally.llm.tables import saved
 from toxtally.sources import serving
 from toxtally.sources.raw import table_path
 
@@ -71,9 +72,16 @@ def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the one of its equal texts that stays."""
+    """For each document, the one of its equal texts that stays.
+
+    Documents arrive in order of their ids: the earlier half is in the index
+    before the whole table is looked up, so only texts new since are appended.
+    """
     index = exact_dedup.DigestIndex(spark, serving.new_work_dir(spark, "digest-index"))
     rows = exact_dedup.with_digest(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    rows = saved(rows, "digests")
+    middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    exact_dedup.load(rows.where(F.col("doc_id") <= F.lit(middle)), index)
     marked = exact_dedup.mark_duplicates(rows, index)
     return marked.select("doc_id", "keep_id", "group_size", "kept", exact_dedup.DIGEST)
 

@@ -5,7 +5,8 @@ license templates.  Runs that match a template in order share one offset
 (document position minus template position), so they are counted per offset.
 Neighbouring offsets are merged, which allows for inserted or missing words,
 and propose a stretch of the document.  There its words are aligned with those
-of the template, and a span counts when few template words are missing.
+of the template, and a span counts when few template words are missing and the
+words that tell licenses apart, such as version numbers, are those of the template.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ SHIFT = 4
 # Share of a template's words that may be changed or missing; one word always may.
 CHANGED = 0.3
 
+# Words that tell one license from another: a span has those of its template and no others.
+TELLING = "lesser library affero 0 1 2 3 4"
+
 # Phrases that name a license when they stand word for word.
 PHRASES = {
     "mit": "under the mit license",
@@ -43,7 +47,10 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met"
     ),
+    "gpl-2": "licensed under the GNU General Public License, version 2",
     "gpl-3": "licensed under the GNU General Public License, version 3",
+    "lgpl": "licensed under the GNU Lesser General Public License",
+    "agpl-3": "licensed under the GNU Affero General Public License, version 3",
     "gpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         "GNU General Public License as published by the Free Software Foundation"
@@ -52,6 +59,7 @@ TEMPLATES = {
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"
     ),
+    "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
@@ -67,8 +75,11 @@ def _grams(text: str) -> np.ndarray:
     return arrays.grams(_words(text), GRAM)
 
 
-def aligned_spans(words: list[int], template: list[int]) -> list[tuple[int, int, int]]:
-    """(first, last, n): stretches of ``words`` with ``n`` words of the template in order, nearly all of them."""
+def aligned_spans(words: list[int], template: list[int], telling: frozenset[int] = frozenset()) -> list[tuple[int, int, int]]:
+    """(first, last, n): stretches of ``words`` with ``n`` words of the template in order, nearly all of them.
+
+    Of the ``telling`` words a stretch has the same as the template.
+    """
     may_miss = max(1, int(CHANGED * len(template)))
     places: dict[int, list[int]] = {}
     for j, word in enumerate(template):
@@ -88,8 +99,9 @@ def aligned_spans(words: list[int], template: list[int]) -> list[tuple[int, int,
                 ends.append((-n, -size, i))
     spans = []
     taken = np.zeros(len(words), bool)
+    told = telling.intersection(template)
     for n, size, last in sorted(ends):
-        if not taken[last + 1 - size : last + 1].any():
+        if not taken[last + 1 - size : last + 1].any() and telling.intersection(words[last + 1 - size : last + 1]) == told:
             taken[last + 1 - size : last + 1] = True
             spans.append((last + 1 - size, last, -n))
     return spans
@@ -125,8 +137,9 @@ def find_licenses(
     spark = documents.sparkSession
     table = template_table(spark, phrases, templates)
     known = np.concatenate([_grams(t) for t in (*phrases.values(), *templates.values())])
-    vocabulary = np.unique(np.concatenate([_words(t) for t in templates.values()] or [known[:0]]))
+    vocabulary = np.unique(np.concatenate([_words(t) for t in (TELLING, *templates.values())]))
     coded = {label: (np.searchsorted(vocabulary, _words(t)) + 1).tolist() for label, t in templates.items()}
+    telling = frozenset((np.searchsorted(vocabulary, _words(TELLING)) + 1).tolist())
     maybe = np.zeros(1 << 16, bool)  # drops runs that no template has before they leave the task
     maybe[known & np.uint64(0xFFFF)] = True
     kept = [c for c in documents.columns if c not in (text, "row_key", "n_words", "licenses", "runs", "words")]
@@ -191,7 +204,7 @@ def find_licenses(
                 stretches.append([label, lo, hi])
         for label, lo, hi in stretches:
             template = coded[label]
-            for first, last, n in aligned_spans(codes[lo:hi].tolist(), template):
+            for first, last, n in aligned_spans(codes[lo:hi].tolist(), template, telling):
                 out.append((lo + first, lo + last, label, False, n / len(template)))
         return out
 

@@ -2,11 +2,11 @@
 
 Mentions are found by pattern and reduced to an entity: a kind and a canonical
 form.  The given and family names of a person are entities of their own, so
-that full names, initials and single names agree.  A title announces a name;
-its parts are then found in the rest of the document too.  Each distinct entity of the corpus gets one surrogate, drawn from a keyed
-hash, so that all mentions of it stay linked (also when written differently)
+that full names, initials and single names agree.  A title or a common given name
+announces a name; its parts are then found in the rest of the document too.  Each
+distinct entity of the corpus gets one surrogate, drawn from a keyed hash, so that all mentions of it stay linked (also when written differently)
 and nobody without the key can tell what was there.  Digits stay digits and
-keep their separators, card numbers keep a valid check digit, names keep
+keep their separators, card numbers and IBANs keep valid check digits, names keep
 gender and script.  Draws that equal another surrogate or a real entity of the
 corpus are repeated until all are distinct.
 """
@@ -28,6 +28,18 @@ from toxtally.llm.tables import keeps_columns, saved
 TITLES = {
     "Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Господин": "m", "Κύριος": "m",
     "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f", "Госпожа": "f", "Κυρία": "f",
+    "Dr": "any", "Doctor": "any", "Prof": "any", "Professor": "any",
+}
+# Words after a title that are no names.
+ROLES = frozenset("Office Speaker President Chairman Chairwoman Chair Justice Secretary Minister Ambassador Mayor Judge".split())
+# Common given names, which announce a full name without a title.
+COMMON_GIVEN = {
+    "m": "James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony "
+    "Steven Andrew Kevin Brian George Edward Peter Hans Jürgen Klaus Wolfgang Stefan José Carlos Javier Miguel "
+    "Pierre Jacques François Иван Сергей Дмитрий Алексей Γιώργος Νίκος",
+    "f": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Margaret Sandra Ashley "
+    "Emily Michelle Laura Anna Julia Ursula Monika Sabine Petra María Carmen Lucía Marie Isabelle Nathalie Sophie "
+    "Анна Елена Ольга Наталья Μαρία Ελένη",
 }
 # Given names by script and gender; family names are built from syllables.
 GIVEN = {
@@ -35,12 +47,15 @@ GIVEN = {
     ("latin", "f"): "Alma Bella Clara Diana Emma Flora Greta Helena Iris Julia Laura Maria Nora Olga Rosa Sofia".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел".split(),
     ("cyrillic", "f"): "Алла Вера Галина Дарья Елена Зоя Ирина Лариса Мария Нина Ольга Тамара".split(),
+    ("han", "m"): "伟 强 磊 军 勇 杰 涛 明 超 刚 平 辉".split(),
+    ("han", "f"): "芳 娜 敏 静 丽 艳 娟 霞 秀英 桂英 玉兰 婷".split(),
     ("greek", "m"): "Αλέξης Γιάννης Δημήτρης Κώστας Μάριος Νίκος Πέτρος Στέλιος".split(),
     ("greek", "f"): "Άννα Βασιλική Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία".split(),
 }
 SYLLABLES = {
     "latin": "bar den fel gor han jen kal lin mor nes pol ran sel tor vin wes".split(),
     "cyrillic": "бар вел гор дон жар кал лин мор нев пол рин сел тар фед".split(),
+    "han": "王 李 张 刘 陈 杨 赵 黄 周 吴 徐 孙 胡 朱 高 林".split(),
     "greek": "βαρ γελ δον καλ λιν μορ νικ παλ ριν σελ ταρ φιλ".split(),
 }
 FAMILY_ENDINGS = {("latin", "any"): "", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова", ("greek", "m"): "ης", ("greek", "f"): "η"}
@@ -68,10 +83,11 @@ _INITIALS = rf"(?:{_CAPITAL}\. ?|{_CAPITAL} (?={_CAPITAL}))*"
 _PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|ibn|al|el|ter|af|av) )*"
 _NAME = rf"{_INITIALS}{_PARTICLES}{_WORD}(?: {_INITIALS}{_PARTICLES}{_WORD}){{0,4}}"
 _NAME_PART = re.compile(rf"(?<![^\W_])(?:{_WORD}|{_CAPITAL}(?![^\W_]))")
-ALPHABETS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "greek": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"}
+ALPHABETS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "han": "王李张刘陈杨赵黄周吴徐孙", "greek": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"}
 
 _KEY_START = re.compile("|".join(KEY_FORMATS))
 
+_GENDER = {name: gender for gender, names in COMMON_GIVEN.items() for name in names.split()}
 _WORTH = re.compile("|".join(["[0-9@]", *TITLES, *KEY_FORMATS]))
 _MENTION = re.compile(
     r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
@@ -90,6 +106,8 @@ _DIGIT_KINDS = ("phone", "card", "number")
 
 
 def _script(text: str) -> str:
+    if re.search("[\u4e00-\u9fff]", text):
+        return "han"
     return "cyrillic" if re.search("[а-яА-Я]", text) else "greek" if re.search("[α-ωΑ-Ω]", text) else "latin"
 
 
@@ -149,12 +167,20 @@ def _names(text: str, titled: list[tuple[int, str, str]]) -> Iterator[tuple[int,
         yield *m.span(), *known, -mention
 
 
+def _untitled(text: str, given: list[str]) -> Iterator[tuple[int, str, str]]:
+    """(start, name, gender) of full names that begin with one of the given names."""
+    first = "|".join(given)
+    for m in re.finditer(rf"(?<!\w)({first})(?: (?:{_CAPITAL}\.|{first})(?= ))* {_PARTICLES}{_WORD}", text):
+        yield m.start(), m[0], _GENDER[m[1]]
+
+
 def mentions(text: str) -> Iterator[tuple[int, int, str, str, int]]:
     """(start, end, kind, canonical form, mention) of each piece of personal data, in order.
 
     The parts of a full name have the same number ``mention``.
     """
-    if not _WORTH.search(text):
+    given = _GENDER.keys() & set(text.split())
+    if not given and not _WORTH.search(text):
         return
     found, titled = [], []
     for m in _MENTION.finditer(text):
@@ -162,13 +188,17 @@ def mentions(text: str) -> Iterator[tuple[int, int, str, str, int]]:
         start, end = m.span(kind)
         entity = m[kind]
         if kind == "name":
-            titled.append((start, entity, TITLES[m["title"]]))
+            if entity.split()[0] not in ROLES:
+                titled.append((start, entity, TITLES[m["title"]]))
             continue
         if kind in _DIGIT_KINDS:
             entity = re.sub(r"\D", "", entity)
         elif kind in ("email", "iban"):
             entity = entity.replace(" ", "").lower() if kind == "email" else entity.replace(" ", "")
         found.append((start, end, kind, entity, start))
+    if given:
+        spans = [(start, start + len(name)) for start, name, _ in titled]
+        titled += [m for m in _untitled(text, sorted(given)) if not any(lo <= m[0] < hi for lo, hi in spans)]
     if titled:
         found += _names(text, titled)
     at = 0
@@ -183,6 +213,11 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _iban_digits(iban: str) -> str:
+    """The two check digits that make an IBAN valid."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in iban[4:] + iban[:2]) + '00') % 97:02d}"
+
+
 def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
     """A surrogate in canonical form; other attempts give others."""
     seed = f"{kind}\0{entity}\0{attempt}".encode()
@@ -195,10 +230,11 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
 
     if kind.startswith("given"):
         _, gender, script = kind.split("-")
-        return "-".join(pick(GIVEN[script, gender]) for _ in range(1 + attempt))
+        names = GIVEN[script, gender] if gender != "any" else GIVEN[script, "m"] + GIVEN[script, "f"]
+        return "-".join(pick(names) for _ in range(1 + attempt))
     if kind.startswith("family"):
         _, gender, script = kind.split("-")
-        return "".join(pick(SYLLABLES[script]) for _ in range(2 + attempt)).capitalize() + FAMILY_ENDINGS[script, gender]
+        return "".join(pick(SYLLABLES[script]) for _ in range(2 + attempt)).capitalize() + FAMILY_ENDINGS.get((script, gender), "")
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
     if kind == "email":
@@ -215,6 +251,8 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         out.append(c if c in "_-." else new.upper() if c.isupper() else new)
     if kind == "card" and entity[-1] == _check_digit(entity[:-1]):
         out[-1] = _check_digit("".join(out[:-1]))
+    if kind == "iban" and entity[2:4] == _iban_digits(entity):
+        out[2:4] = _iban_digits("".join(out))
     return "".join(out)
 
 
