@@ -3,16 +3,19 @@
 ``data_dir`` is a folder holding the raw tables as ``<name>.parquet``.  Jobs
 that only read compute straight from the raw tables in one plan, so Spark
 prunes every column and row it does not need.  Jobs that write tables put
-them in a fresh folder under the shared folder named by
-``spark.checkpoint.dir`` and return what they wrote, read back.
+them under the shared folder named by ``spark.checkpoint.dir`` and return what
+they wrote, read back.  Jobs that serve publish a new version of the serving
+tables for their data folder and answer from it.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtally.operators import audit, formulas, hazard_reports
+from toxtally.operators import audit, formulas, hazard_reports, name_search
 from toxtally.operators import profile as prof
 from toxtally.operators import reports as rep
 from toxtally.operators import summaries as summ
@@ -61,10 +64,17 @@ def _productsummary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.product_summary(prof.clean_products(raw.products), raw.profile())
 
 
-def _built_serving_dir(spark: SparkSession, data_dir: str) -> str:
-    serving_dir = serving.new_work_dir(spark, "serving")
-    elt.build_serving_tables(spark, _raw(spark, data_dir), serving_dir)
-    return serving_dir
+def _published_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the versions of a data folder's serving tables are published."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{serving.shared_dir(spark)}/toxtally/published-{name}"
+
+
+def _published_dir(spark: SparkSession, data_dir: str) -> str:
+    """Publish the serving tables of a data folder and return the version to read."""
+    root = _published_root(spark, data_dir)
+    elt.publish_serving_tables(spark, _raw(spark, data_dir), root)
+    return elt.published_dir(spark, root)
 
 
 # Building blocks -----------------------------------------------------------
@@ -151,26 +161,35 @@ def manufacturer_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_serving_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, then export the chemicals table as CSV; returns the rows written."""
-    serving_dir = _built_serving_dir(spark, data_dir)
+    """Publish, then export the chemicals table as CSV; returns the rows written."""
+    serving_dir = _published_dir(spark, data_dir)
     return elt.export_chemicals_csv(spark, serving_dir, f"{serving_dir}/export/chemicals_csv")
 
 
 def adhoc_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, then run a sample parameterised statement over the five views."""
-    serving_dir = _built_serving_dir(spark, data_dir)
+    """Publish, then run a sample parameterised statement over the five views."""
+    serving_dir = _published_dir(spark, data_dir)
     return elt.adhoc_sql(spark, serving_dir, DEFAULT_ADHOC_STATEMENT, DEFAULT_ADHOC_ARGS)
 
 
 def sample_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, then run the eight fixed reports; one long table of all rows."""
-    serving_dir = _built_serving_dir(spark, data_dir)
+    """Publish, then run the eight fixed reports over that version; one long table of all rows."""
+    serving_dir = _published_dir(spark, data_dir)
     return elt.sample_reports_table(elt.sample_reports(spark, serving_dir))
 
 
 def publish_serving_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all serving tables as one version; returns its summary."""
-    return elt.publish_serving_tables(spark, _raw(spark, data_dir), serving.new_work_dir(spark, "published"))
+    return elt.publish_serving_tables(spark, _raw(spark, data_dir), _published_root(spark, data_dir))
+
+
+def search_published_products_job(spark: SparkSession, data_dir: str, term: str = DEFAULT_PRODUCT_TERM) -> DataFrame:
+    """Publish with an index of product names, then search that version by a term."""
+    version = _published_dir(spark, data_dir)
+    products = serving.read_table(spark, serving.serving_path(version, serving.PRODUCT_SUMMARY))
+    index = f"{version}/product_names"
+    name_search.build_name_index(products, "ProductName", index)
+    return rep.search_products(name_search.rows_with_name_like(spark, index, "ProductName", term), term)
 
 
 # Reports and searches ---------------------------------------------------------
