@@ -2,7 +2,8 @@
 
 A search for ``%term%`` normally reads every name.  The index lists, for each
 run of three characters, the names that contain it; only names with every
-piece of the term can match, and only those are read and compared.  Results are
+piece of the term can match, and only those are compared.  While they are few,
+they are looked up by value and most of the table is not read.  Results are
 those of the full scan.
 
 The index folder holds two tables.  ``pieces`` (piece, name_hash) is sorted by
