@@ -32,10 +32,14 @@ from toxtally.llm import arrays
 from toxtally.llm.components import components
 from toxtally.llm.filters import HashFilter
 from toxtally.llm.signature_tree import SignatureTree
-from toxtally.llm.tables import saved
+from toxtally.llm.tables import TEXT_BATCHES, saved
 
 # Elements of all sets that one task links at once (32 MB).
 CHUNK = 1 << 22
+# Most sets with a part in common that are compared by their bitmaps; more are connected without a look.
+CROWD = 1 << 12
+# Bitmaps that one call compares, those of several parts together.
+BUNCH = 1 << 14
 # Sets of a large cell that every one of its tasks gets, to connect their finds.
 HUBS = 16
 # Bytes of text whose sets are made at once; bounds a task's temporary arrays.
@@ -155,6 +159,24 @@ def may_be_similar(map_a: bytes, size_a: int, map_b: bytes, size_b: int, percent
     return (100 + percent) * common >= percent * (size_a + size_b)
 
 
+def connect_similar(maps: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets whose bitmaps do not rule a link out, directly or through others."""
+    width = min(map(len, maps))
+    bits = np.stack([np.bitwise_or.reduce(np.frombuffer(m, np.uint8).reshape(-1, width), axis=0) for m in maps]).view(np.uint64)
+    hidden = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    rest, reached, pairs = np.arange(len(maps)), [], []
+    while len(rest):
+        if not reached:
+            reached, rest = [int(rest[0])], rest[1:]
+        one = reached.pop()
+        common = np.bitwise_count(bits[rest] & bits[one]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[rest], hidden[one])
+        near = (100 + percent) * common >= percent * (sizes[rest] + sizes[one])
+        found, rest = rest[near].tolist(), rest[~near]
+        reached += found
+        pairs += [(one, other) for other in found]
+    return pairs
+
+
 def _common_part_hashes(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """The hashes (part) that several documents have for a part of their set."""
 
@@ -164,7 +186,7 @@ def _common_part_hashes(documents: DataFrame, n: int, percent: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(arrays.signed(parts))], ["part"])
 
     parts = documents.select("text").mapInArrow(read, "part bigint")
-    return saved(parts.groupBy("part").count().where("count > 1").select("part"), "common-parts")
+    return saved(parts.groupBy("part").count().where("count > 1").select("part"), "common-parts", TEXT_BATCHES)
 
 
 def _describe(documents: DataFrame, n: int, percent: int, common: HashFilter) -> DataFrame:
@@ -204,7 +226,11 @@ def _describe(documents: DataFrame, n: int, percent: int, common: HashFilter) ->
 def _connections(alike: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets with a part in common, and few others."""
     groups = alike.groupBy("part").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.sum("node").alias("sum"), F.count("*").alias("n")
+        F.min("node").alias("low"),
+        F.max("node").alias("high"),
+        F.sum("node").alias("sum"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.count("*").alias("n"),
     )
     groups = saved(groups, "part-groups")
     # A part of two or three sets gives their pairs, to be looked at one by one.
@@ -222,8 +248,31 @@ def _connections(alike: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(*s, percent) for s in sets], pa.bool_()))
 
     similar = pairs.select("a", "b", "set_a", "set_b").mapInArrow(read, "a bigint, b bigint")
-    many = alike.join(groups.where("n > 3").select("part", "low"), "part")
-    return similar.unionByName(many.select(F.col("low").alias("a"), F.col("node").alias("b")))
+    crowds = alike.join(groups.where(F.col("n") > CROWD).select("part", "low"), "part")
+    crowds = crowds.select(F.col("low").alias("a"), F.col("node").alias("b"))
+    return similar.unionByName(_connections_of_several(alike, rows, groups, percent)).unionByName(crowds)
+
+
+def _connections_of_several(alike: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within the parts that four or more sets have, up to a crowd."""
+    # Near copies have many parts in common: one part stands for all that the same sets have.
+    several = groups.where(F.col("n").between(4, CROWD)).groupBy("low", "high", "members", "n").agg(F.min("part").alias("part"))
+    several = saved(several.select("part", "n"), "part-groups")
+    bunches = (several.agg(F.sum("n")).first()[0] or 0) // BUNCH + 1
+    about = rows.select(F.col("row_key").alias("node"), "n_shingles", "bits")
+    members = alike.join(several.select("part"), "part").join(about, "node")
+
+    def connect(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
+        parts, nodes, sizes = (table[c].to_numpy() for c in ("part", "node", "n_shingles"))
+        maps, pairs = table["bits"].to_pylist(), []
+        borders = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+        for lo, hi in zip(borders[:-1], borders[1:]):
+            pairs += [(lo + i, lo + j) for i, j in connect_similar(maps[lo:hi], sizes[lo:hi], percent)]
+        ends = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+
+    return members.groupBy(F.pmod("part", F.lit(bunches)).alias("bunch")).applyInArrow(connect, "a bigint, b bigint")
 
 
 def _read_sets(documents: DataFrame, n: int, wanted: HashFilter) -> DataFrame:
@@ -284,7 +333,7 @@ def near_duplicate_groups(
         F.col(f"`{text}`").alias("text"),
     )
     common = _common_part_hashes(documents, words, percent)
-    rows = saved(_describe(documents, words, percent, HashFilter(common, "part", PART_BITS)), "shingles")
+    rows = saved(_describe(documents, words, percent, HashFilter(common, "part", PART_BITS)), "shingles", TEXT_BATCHES)
     same = ["set_a", "set_b"]
     nodes = saved(
         rows.where("n_shingles > 0")
@@ -321,7 +370,8 @@ def _links_in_cells(documents: DataFrame, members: DataFrame, words: int, percen
     hubs = saved(hubs.where(F.col("nth") <= HUBS).select("node", F.lit(True).alias("is_hub")), "hubs")
     sets = _read_sets(documents, words, HashFilter(members, "set_a", SET_BITS))
     sets = sets.join(members.select("set_a", "set_b", "node", "cell"), ["set_a", "set_b"]).join(sizes, "cell")
-    sets = saved(sets.join(hubs, "node", "left").select("cell", "is_hub", "chunks", "node", "hashes"), "cell-sets")
+    sets = sets.join(hubs, "node", "left").select("cell", "is_hub", "chunks", "node", "hashes")
+    sets = saved(sets, "cell-sets", TEXT_BATCHES)
 
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
