op1_surrogates: search only texts that can hold personal data

Symptom: Replacing personal data took 522 CPU seconds per GB of documents, 482 of them in Python.
Evidence: Both passes over the documents ran Python's regular expressions over every text, although 16,285 of 256,410 texts hold personal data.
Fix: RE2 looks through each batch once for a part that every mention has; only texts with such a part go on to the exact patterns. These are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 708 -> 344 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4959 -> 1422 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 12.58 GB, longest task 79 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 340 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +104,23 @@ _MENTION = re.compile(
     rf"|(?:(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_NAME}))"
 )
 _DIGIT_KINDS = ("phone", "card", "number")
+# Some part of every mention, without look-arounds: RE2 finds the few texts to search with the patterns above.
+# Its \d knows ASCII digits only.
+_HINT = "|".join(
+    [
+        "@",
+        *KEY_FORMATS,
+        r"[A-Za-z0-9_]{24}",
+        r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}",
+        r"\d\.\d{1,3}\.\d",
+        r"\(\d{2,4}\)[ .-]?\d{3}",
+        r"\+\d[ .-]?\d",
+        r"\d{3}[.-]\d{2,3}[.-]\d{4}",
+        r"\d(?:[ -]?\d){12}",
+        rf"(?:{'|'.join(TITLES)})\.? ",
+        rf"(?:{'|'.join(_GENDER)}) ",
+    ]
+).replace(r"\d", r"\p{Nd}")
 
 
 def _script(text: str) -> str:
@@ -315,9 +333,10 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("entity", pa.string())]))
         for batch in arrays.slices(batches, text):
+            hints = pc.match_substring_regex(batch.column(text), _HINT)
             found = [
-                [{"kind": k, "entity": e} for k, e in sorted({m[2:4] for m in mentions(t)})] if t else []
-                for t in batch.column(text).to_pylist()
+                [{"kind": k, "entity": e} for k, e in sorted({m[2:4] for m in mentions(t.as_py())})] if hint else []
+                for t, hint in zip(batch.column(text), hints.to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "entities"])
 
