op1_surrogates: try number patterns only where a number can start

Symptom: After the check for texts worth a search, Python still took 187 CPU seconds per GB of documents.
Evidence: Searching texts with personal data for IP addresses, phone, card, account and other numbers took over half of the pattern's time, as each of these patterns was tried at every letter.
Fix: One look ahead for a digit, capital letter, bracket or plus sign stands before all of them. On 212,994 texts the mentions found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 708 -> 344 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4959 -> 1422 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 12.58 GB, longest task 79 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 340 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -95,12 +95,13 @@ _MENTION = re.compile(
     rf"|(?P<secret>(?<!\w)(?=[\w.-]{{15}})(?:{'|'.join(start + rest for start, rest in KEY_FORMATS.items())}"
     # Other long strings: a digit after letters only, or in a part that is too long for a word of a variable's name.
     r"|(?=[A-Za-z0-9_]{24})(?=[A-Za-z]*\d|\w*?_(?=[A-Za-z]*\d)[A-Za-z0-9]{16})[A-Za-z0-9_]{24,})(?!\w))"
-    r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
+    # Numbers and accounts start with one of these, which rules most letters out at once.
+    r"|(?=[\dA-Z(+])(?:(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<number>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
+    r"|(?P<number>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])))"
     rf"|(?:(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_NAME}))"
 )
 _DIGIT_KINDS = ("phone", "card", "number")
