@@ -48,3 +48,22 @@ def test_formulas_ignore_order_and_repeats(spark):
     found = formulas.identical_formulas(_products(spark, rows)).collect()
     assert as_rows(found) == as_rows([("a", "x", ["1", "2"], 1), ("b", None, ["1", "2"], 1)])
     assert formulas.identical_formulas(_products(spark, rows[:1])).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.product_reformulation_candidates_job], ids=lambda job: job.__name__)
+def test_only_rows_of_toxic_chemicals_are_shuffled(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    below_join = plan.rpartition("BroadcastHashJoin")[2]
+    assert "product" in below_join.lower() and "Exchange hashpartitioning" not in below_join
+
+
+def test_replaceable_ingredients_of_odd_rows(spark):
+    names = "CASRN string, Name string, isSafe int, isToxic int, ToxicityScore int"
+    rated = [("t", "a", 0, 1, 2), ("t", None, 0, 1, 2), ("u", "b", 1, 1, 1), ("v", "c", 0, 1, 3), ("s", "d", 1, 0, 0), (None, "e", 0, 1, 1)]
+    uses = [("t ", "paint red"), ("s", "paint"), ("u", "paint x"), ("u", ""), ("v", None), ("s", None), ("v", ""), ("s", " "), (None, "paint")]
+    rows = [("t", None, "m"), (" t", None, "n"), ("u", "", "m"), ("t", "A", "m"), ("t", "a", "m"), ("u", "a", None), ("s", "a", "m")]
+    rows += [("t", "b", "m"), ("v", "b", "m"), ("s", "c", "m"), (None, "d", "m"), ("x", "d", "m")]
+    found = formulas.product_reformulation_candidates(
+        _products(spark, rows), spark.createDataFrame(uses, "CASRN string, Description_CPCAT string"), spark.createDataFrame(rated, names)
+    )
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 9), (None, 1, 8), ("", 1, 1)]

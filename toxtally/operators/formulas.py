product_reformulation_candidates: join toxic chemicals before grouping

Symptom: The report shuffled 168 MB for 0.05 GB of input.
Evidence: All 1,965,711 ingredient rows were grouped by product and chemical (70 MB), which merged almost none, and shuffled again for the join with toxic chemicals (64 MB), which keeps a seventh of them. The use rows were shuffled before they were narrowed to rated chemicals.
Fix: Rated and toxic chemicals are written to small tables first. Spark knows their size and broadcasts them only under its threshold; ingredient and use rows are then filtered as they are read. Above it, ingredient rows are shuffled once for the join; that case was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 428 -> 254 s, shuffle 1.55 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 455 -> 103 MB; at 6 GB of input CPU 1193 -> 564 s, shuffle 10.05 -> 1.80 GB, spill 0.16 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 1311 -> 503 MB; with hot keys, at 1 GB of input CPU 428 -> 266 s, shuffle 1.52 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 638 -> 120 MB.

@@ -1,8 +1,9 @@
 """What products are made of: toxic pairs, equal formulas, replaceable ingredients.
 
-Every report first reduces the ingredient rows to distinct keys per product with
-a partial aggregate, so a chemical on a tenth of all rows costs its task no more
-than its distinct products.
+Reports on toxic ingredients first write the few chemicals they look for to a
+table.  Spark then knows its size before it reads the ingredient rows: it
+broadcasts a small one, so that only rows of those chemicals are shuffled, and
+can split a frequent chemical when the table is too large for that.
 """
 
 from __future__ import annotations
@@ -63,24 +64,37 @@ def product_reformulation_candidates(products: DataFrame, uses: DataFrame, profi
     chemical that is safe and not toxic, so no list of substitutes is made:
     the categories with such a chemical are enough.
     """
-    categories = chemical_categories(uses).where("category != ''")
-    safe = profiles.where("isSafe = 1 AND isToxic = 0").select("CASRN").distinct()
-    served = categories.join(safe, "CASRN", "left_semi").select("category").distinct()
-    replaceable = categories.join(served, "category", "left_semi").select("CASRN").distinct()
+    is_toxic, is_substitute = F.expr("isToxic = 1"), F.expr("isSafe = 1 AND isToxic = 0")
     # Toxicity adds up over the registered names of a key, as in the product summary.
-    toxic = profiles.where("isToxic = 1").groupBy("CASRN").agg(F.sum("ToxicityScore").alias("score"))
-    toxic = toxic.join(replaceable.withColumn("replaceable", F.lit(True)), "CASRN", "left")
-    counts = clean_products(products).groupBy("ProductName", "CASRN").agg(F.count("*").alias("n"))
+    rated = profiles.where(is_toxic | is_substitute).groupBy("CASRN").agg(
+        F.sum(F.when(is_toxic, F.col("ToxicityScore"))).alias("score"),
+        F.bool_or(is_toxic).alias("toxic"),
+        F.bool_or(is_substitute).alias("substitute"),
+    )
+    rated = serving.stored(rated, "rated-chemicals")
+    toxic = rated.where("toxic")
+
+    categories = chemical_categories(uses).where("category != ''")
+    served = categories.join(rated.where("substitute"), "CASRN", "left_semi").select("category").distinct()
+    replaceable = categories.join(toxic, "CASRN", "left_semi").join(served, "category", "left_semi").select("CASRN").distinct()
+    toxic = toxic.join(replaceable.withColumn("replaceable", F.lit(True)), "CASRN", "left").select(
+        "CASRN",
+        # Counted in place of the join's key: the count then deals rows out anew, so Spark can split a frequent key.
+        F.col("CASRN").alias("chemical"),
+        "score",
+        F.col("replaceable").isNotNull().alias("replaceable"),
+    )
     return (
-        counts.join(toxic, "CASRN")
+        clean_products(products)
+        .join(serving.stored(toxic, "toxic-chemicals"), "CASRN")
         .groupBy("ProductName")
         .agg(
-            F.count("*").alias("numToxicIngredients"),
-            F.sum(F.col("n") * F.col("score")).alias("toxicityRemoved"),
-            F.count("replaceable").alias("n_replaceable"),
+            F.count_distinct("chemical").alias("numToxicIngredients"),
+            F.sum("score").alias("toxicityRemoved"),
+            F.bool_and("replaceable").alias("all_replaceable"),
         )
-        .where("n_replaceable = numToxicIngredients")
-        .drop("n_replaceable")
+        .where("all_replaceable")
+        .drop("all_replaceable")
         .orderBy(F.desc("toxicityRemoved"), F.asc_nulls_first("ProductName"))
     )
 
