@@ -50,7 +50,7 @@ def test_formulas_ignore_order_and_repeats(spark):
     assert formulas.identical_formulas(_products(spark, rows[:1])).count() == 0
 
 
-@pytest.mark.parametrize("job", [jobs.product_reformulation_candidates_job], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.toxic_ingredient_pairs_job, jobs.product_reformulation_candidates_job], ids=lambda job: job.__name__)
 def test_only_rows_of_toxic_chemicals_are_shuffled(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     below_join = plan.rpartition("BroadcastHashJoin")[2]

toxic_ingredient_pairs: drop rows of other chemicals before any shuffle

Symptom: The report shuffled 146 MB for 0.05 GB of input.
Evidence: All 1,965,711 ingredient rows were shuffled to remove repeats (67 MB), which merged almost none, and again for the join with toxic chemicals (61 MB), which keeps a seventh of them.
Fix: Toxic chemicals are written to a small table first, so Spark knows its size and broadcasts it only under its threshold. Repeats are left to the set of chemicals made for each product. Above the threshold, ingredient rows are shuffled once for the join; that case was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 237 s, shuffle 0.85 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 237 -> 103 MB; at 6 GB of input CPU 1172 -> 551 s, shuffle 8.94 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.64 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1109 -> 178 MB; with hot keys, at 1 GB of input CPU 267 -> 247 s, shuffle 0.86 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 237 -> 103 MB.

@@ -25,9 +25,9 @@ def toxic_ingredient_pairs(products: DataFrame, profiles: DataFrame) -> DataFram
     pairs are made.  The pairs of a product with many of them are made in blocks
     that different tasks work on.
     """
-    toxic = profiles.where("isToxic = 1").select("CASRN").distinct()
-    rows = clean_products(products).where("ProductName != ''").select("ProductName", "CASRN").distinct()
-    mixes = rows.join(toxic, "CASRN").groupBy("ProductName").agg(F.array_sort(F.collect_set("CASRN")).alias("keys"))
+    toxic = serving.stored(profiles.where("isToxic = 1").select("CASRN").distinct(), "toxic-chemicals")
+    rows = clean_products(products).where("ProductName != ''").join(toxic, "CASRN")
+    mixes = rows.groupBy("ProductName").agg(F.array_sort(F.collect_set("CASRN")).alias("keys"))
     mixes = mixes.where(F.size("keys") > 1).groupBy("keys").agg(F.count("*").alias("n"))
 
     last = F.floor((F.size("keys") - 1) / BLOCK)
